@@ -299,31 +299,42 @@ def scenario_coverage(ledger: DataFrame) -> DataFrame:
     return r.withColumn("missing", missing.cast("int")).withColumn("covered_all", F.col("missing") == 0)
 
 
-def _day_index(ts_col) -> F.Column:
-    return F.floor(F.unix_micros(ts_col) / F.lit(86_400_000_000))
+def suspicious_inflows(rows: DataFrame) -> DataFrame:
+    """Suspicious credits (risk_flag 'unexplained inflow' or fraud_like) with a timestamp."""
+    return rows.filter(F.col("timestamp").isNotNull() & (F.col("amount") > 0) & F.col("risk_flag").isin(*SUSPICIOUS))
 
 
-def inflow_followups(ledger: DataFrame, min_hours: int = 24, max_hours: int = 120,
-                     kinds=("atm", "pos", "p2p")) -> DataFrame:
-    """Per suspicious inflow: onward debits of the same user 1-5 days later.
+def onward_debits(rows: DataFrame, kinds=("atm", "pos", "p2p")) -> DataFrame:
+    """Debits that can move money on: cash, card or transfer."""
+    return rows.filter(F.col("timestamp").isNotNull() & (F.col("amount") < 0) & F.col("source_type").isin(*kinds))
+
+
+def followup_counts(inflows: DataFrame, debits: DataFrame, min_hours: int = 24, max_hours: int = 120,
+                    keep: tuple = ("timestamp", "amount", "risk_flag")) -> DataFrame:
+    """Per inflow: debits of the same user in [t + min_hours, t + max_hours].
 
     A range join: each inflow is exploded over the few UTC days its window
     touches and equi-joined to debits on (user_id, day), then checked exactly.
     The day in the key spreads one busy account over many tasks.
     """
-    x = once(ledger).filter(F.col("timestamp").isNotNull())
-    inflows = x.filter((F.col("amount") > 0) & F.col("risk_flag").isin(*SUSPICIOUS)).select(
-        *KEY, "timestamp", "amount", "risk_flag")
+    day = 86_400_000_000
     lo_us, hi_us = min_hours * 3_600_000_000, max_hours * 3_600_000_000
     t = F.unix_micros("timestamp")
-    keyed = inflows.withColumn("day", F.explode(F.sequence(
-        F.floor((t + lo_us) / F.lit(86_400_000_000)), F.floor((t + hi_us) / F.lit(86_400_000_000)))))
-    debits = (x.filter((F.col("amount") < 0) & F.col("source_type").isin(*kinds))
-              .select(F.col("user_id").alias("d_user"), _day_index("timestamp").alias("d_day"),
-                      F.unix_micros("timestamp").alias("d_us")))
-    j = keyed.join(debits, (keyed["user_id"] == debits["d_user"]) & (keyed["day"] == debits["d_day"]) &
-                   (debits["d_us"] >= t + lo_us) & (debits["d_us"] <= t + hi_us), "left")
-    r = j.groupBy(*KEY, "timestamp", "amount", "risk_flag").agg(F.count("d_us").alias("n_followups"))
+    cols = list(dict.fromkeys([*KEY, "timestamp", *keep]))
+    keyed = inflows.select(*cols).withColumn(
+        "__day", F.explode(F.sequence(F.floor((t + lo_us) / F.lit(day)), F.floor((t + hi_us) / F.lit(day)))))
+    d = debits.select(F.col("user_id").alias("d_user"), F.floor(F.unix_micros("timestamp") / F.lit(day)).alias("d_day"),
+                      F.unix_micros("timestamp").alias("d_us"))
+    j = keyed.join(d, (keyed["user_id"] == d["d_user"]) & (keyed["__day"] == d["d_day"]) &
+                   (d["d_us"] >= t + lo_us) & (d["d_us"] <= t + hi_us), "left")
+    return j.groupBy(*KEY, *keep).agg(F.count("d_us").alias("n_followups"))
+
+
+def inflow_followups(ledger: DataFrame, min_hours: int = 24, max_hours: int = 120,
+                     kinds=("atm", "pos", "p2p")) -> DataFrame:
+    """Per suspicious inflow: onward debits of the same user 1-5 days later."""
+    x = once(ledger)
+    r = followup_counts(suspicious_inflows(x), onward_debits(x, kinds), min_hours, max_hours)
     return r.withColumn("at_least_2", F.col("n_followups") >= 2).withColumn(
         "two_to_three", (F.col("n_followups") >= 2) & (F.col("n_followups") <= 3))
 
