@@ -380,3 +380,61 @@ def export_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = export(spark, t.statement_files, t.personas, new_work_dir(spark, "statement_export"))
     return out["records"]
+
+
+# --- synthesis ---------------------------------------------------------------
+
+SEED = 7
+
+
+def synth_personas(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import synth
+    p = synth.synth_personas(Tables(spark, data_dir).personas.select("user_id"), SEED)
+    return p.select("user_id", "age",
+                    F.col("income_streams.average_monthly_income_in_gbp").alias("average_monthly_income_in_gbp"),
+                    F.col("income_streams.monthly_income_variance_in_percent").alias("monthly_income_variance_in_percent"),
+                    F.col("income_streams.monthly_income_standard_deviation_in_gbp")
+                    .alias("monthly_income_standard_deviation_in_gbp"))
+
+
+def synth_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import synth
+    x = synth.synth_income(Tables(spark, data_dir).personas, SEED)
+    return x.select("user_id", "txn_seq", "timestamp", "amount", "source_type", "is_income")
+
+
+def synth_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import synth
+    personas = Tables(spark, data_dir).personas
+    x = synth.synth_spending(personas, synth.synth_income(personas, SEED), SEED)
+    return x.select("user_id", "txn_seq", "timestamp", "amount", "source_type", "merchant_name", "mcc")
+
+
+def inject_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import synth
+    x = synth.inject_risk(Tables(spark, data_dir).ledger, SEED)
+    return x.select("user_id", "txn_seq", "timestamp", "amount", "risk_flag", "source_type", "injected")
+
+
+def noise_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import synth
+    t = Tables(spark, data_dir)
+    return synth.noise_descriptions(t.ledger, t.payer_aliases, SEED)
+
+
+def synth_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a synthetic ledger and its volume, income, spend and follow-up
+    audits below the shared folder; returns the ledger read back."""
+    from ..operators import synth
+    t = Tables(spark, data_dir)
+    out = new_work_dir(spark, "synth_ledger")
+    synth.synth_ledger(t.personas, t.payer_aliases, t.merchants, SEED).write.mode("errorifexists").parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    ids = ledger.select("user_id").distinct()
+    audits.volume_check(ids, ledger).write.parquet(f"{out}/volume_check")
+    audits.spend_ratio(ledger).write.parquet(f"{out}/spend_ratio")
+    audits.inflow_followups(ledger).write.parquet(f"{out}/inflow_followups")
+    audits.income_reconciliation(t.personas.join(ids, "user_id", "left_semi"), ledger).write.parquet(
+        f"{out}/income_reconciliation")
+    return ledger.select("user_id", "txn_seq", "timestamp", "amount", "transaction_type", "currency", "description_raw",
+                         "is_income", "risk_flag", "source_type")
