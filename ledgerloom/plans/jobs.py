@@ -438,3 +438,20 @@ def synth_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{out}/income_reconciliation")
     return ledger.select("user_id", "txn_seq", "timestamp", "amount", "transaction_type", "currency", "description_raw",
                          "is_income", "risk_flag", "source_type")
+
+
+# --- learned labels ----------------------------------------------------------
+
+def learn_source_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import learn
+    return learn.learn_source_type(Tables(spark, data_dir).ledger)
+
+
+def learn_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import learn
+    return learn.learn_risk_flag(Tables(spark, data_dir).ledger)
+
+
+def learn_income_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import learn
+    return learn.learn_income_flag(Tables(spark, data_dir).ledger)
