@@ -37,9 +37,10 @@ def period_income(start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS) ->
                       F.lit(False))
 
 
-def zsum(cond: Column, value: Column = F.col("amount")) -> Column:
-    """Sum of value where cond holds, 0 (not null) when none."""
-    return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast(MONEY)
+def zsum(cond: Column, value: Column | None = None) -> Column:
+    """Sum of value (default amount) where cond holds, 0 (not null) when none."""
+    v = F.col("amount") if value is None else value
+    return F.coalesce(F.sum(F.when(cond, v)), F.lit(0)).cast(MONEY)
 
 
 def stated(personas: DataFrame, canonical: str = "average_monthly_income_in_gbp",
