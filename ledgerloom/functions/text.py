@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # White space as Python's str.isspace() sees it: Unicode White_Space plus the
 # four ASCII separators U+001C..U+001F.
 WS = r"[\s\x1c-\x1f]"
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_(c) -> Column:
@@ -16,7 +18,7 @@ def col_(c) -> Column:
 
 def ptrim(c) -> Column:
     """Trim leading and trailing white space, newlines included."""
-    return F.regexp_replace(col_(c), rf"(?U)\A{WS}+|{WS}+\z", "")
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def is_blank(c) -> Column:
@@ -31,7 +33,7 @@ def squeeze_spaces(c) -> Column:
 
 def no_space_upper(c) -> Column:
     """Upper-case (Unicode case mapping) with every white-space character removed."""
-    return F.regexp_replace(F.upper(col_(c)), rf"(?U){WS}+", "")
+    return F.translate(F.upper(col_(c)), WS_CHARS, "")
 
 
 def strip_fences(c) -> Column:

@@ -146,7 +146,7 @@ def volume_check(personas: DataFrame, ledger: DataFrame, start: dt.date = PERIOD
                  months: int = PERIOD_MONTHS, lo: int = 60, hi: int = 150) -> DataFrame:
     """Per persona: ledger rows, the 60-150 band, active months, rows outside
     the period and rows without a timestamp."""
-    x = once(ledger)
+    x = once(ledger, "timestamp")
     inp = in_period("timestamp", start, months)
     agg = x.groupBy("user_id").agg(
         F.count("*").alias("n_rows"),
@@ -163,14 +163,16 @@ def volume_check(personas: DataFrame, ledger: DataFrame, start: dt.date = PERIOD
 
 def same_day_duplicates(ledger: DataFrame) -> DataFrame:
     """Groups of two or more rows of one user on one UTC day with equal amount and source type."""
-    x = once(ledger).filter(F.col("timestamp").isNotNull() & F.col("amount").isNotNull())
+    x = once(ledger, "timestamp", "amount", "source_type").filter(
+        F.col("timestamp").isNotNull() & F.col("amount").isNotNull())
     return (x.groupBy("user_id", utc_date("timestamp").alias("day"), "amount", "source_type")
             .agg(F.count("*").alias("n_rows"), F.min("txn_seq").alias("first_txn_seq"))
             .filter(F.col("n_rows") >= 2))
 
 
 def income_payments(ledger: DataFrame) -> DataFrame:
-    return once(ledger).filter(F.coalesce(F.col("is_income"), F.lit(False)) & F.col("timestamp").isNotNull())
+    return (once(ledger, "timestamp", "is_income", "source_type", "amount")
+            .filter(F.coalesce(F.col("is_income"), F.lit(False)) & F.col("timestamp").isNotNull()))
 
 
 def cadence_of(c) -> F.Column:
@@ -215,7 +217,7 @@ def approx_income_cadence(ledger: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def monthly_income(ledger: DataFrame, start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS) -> DataFrame:
-    return (once(ledger).filter(period_income(start, months))
+    return (once(ledger, "timestamp", "is_income", "currency", "amount").filter(period_income(start, months))
             .groupBy("user_id", utc_month("timestamp").alias("month"))
             .agg(F.sum("amount").alias("income"), F.count("*").alias("n")))
 
@@ -246,7 +248,7 @@ def user_income(ledger: DataFrame, start: dt.date = PERIOD_START, months: int =
     left out for currency, and all-period row count."""
     inp = in_period("timestamp", start, months)
     gbp_period = F.coalesce(is_gbp() & inp, F.lit(False))
-    return once(ledger).groupBy("user_id").agg(
+    return once(ledger, "timestamp", "is_income", "currency", "amount").groupBy("user_id").agg(
         zsum(period_income(start, months)).alias("income_total"),
         zsum(gbp_period & (F.col("amount") < 0), -F.col("amount")).alias("spend"),
         F.count_if(F.coalesce(F.col("is_income") & inp & ~F.coalesce(is_gbp(), F.lit(False)), F.lit(False)))
@@ -293,7 +295,7 @@ SCENARIOS = [("cash_in", "source_type", ("cash_deposit",)), ("cash_out", "source
 
 def scenario_coverage(ledger: DataFrame) -> DataFrame:
     """Per ledger user: counts of the eight required scenarios and how many are missing."""
-    r = once(ledger).groupBy("user_id").agg(
+    r = once(ledger, "source_type", "risk_flag").groupBy("user_id").agg(
         *[F.count_if(F.coalesce(F.col(c).isin(*vals), F.lit(False))).alias(name) for name, c, vals in SCENARIOS])
     missing = sum(F.when(F.col(name) == 0, 1).otherwise(0) for name, _, _ in SCENARIOS)
     return r.withColumn("missing", missing.cast("int")).withColumn("covered_all", F.col("missing") == 0)
@@ -333,7 +335,7 @@ def followup_counts(inflows: DataFrame, debits: DataFrame, min_hours: int = 24,
 def inflow_followups(ledger: DataFrame, min_hours: int = 24, max_hours: int = 120,
                      kinds=("atm", "pos", "p2p")) -> DataFrame:
     """Per suspicious inflow: onward debits of the same user 1-5 days later."""
-    x = once(ledger)
+    x = once(ledger, "timestamp", "amount", "risk_flag", "source_type")
     r = followup_counts(suspicious_inflows(x), onward_debits(x, kinds), min_hours, max_hours)
     return r.withColumn("at_least_2", F.col("n_followups") >= 2).withColumn(
         "two_to_three", (F.col("n_followups") >= 2) & (F.col("n_followups") <= 3))
@@ -341,7 +343,8 @@ def inflow_followups(ledger: DataFrame, min_hours: int = 24, max_hours: int = 12
 
 def income_source_mix(ledger: DataFrame, start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS) -> DataFrame:
     """Per user and source type: in-period GBP income credits and their share."""
-    r = (once(ledger).filter(period_income(start, months)).groupBy("user_id", "source_type")
+    r = (once(ledger, "timestamp", "is_income", "currency", "amount", "source_type")
+         .filter(period_income(start, months)).groupBy("user_id", "source_type")
          .agg(F.count("*").alias("n"), F.sum("amount").cast(MONEY).alias("total")))
     user_total = F.sum("total").over(Window.partitionBy("user_id"))
     return r.withColumn("share", F.when(user_total != 0, F.col("total").cast("double") / user_total.cast("double")))
@@ -367,7 +370,7 @@ def employer_income_check(personas: DataFrame, ledger: DataFrame, start: dt.date
                           months: int = PERIOD_MONTHS) -> DataFrame:
     """Per persona with ledger rows: in-period credits paid by listed employers
     versus payroll-like credits from unlisted payers."""
-    x = once(ledger)
+    x = once(ledger, "timestamp", "amount", "description_raw")
     users = persona_ids(personas).join(x.select("user_id").distinct(), "user_id", "left_semi")
     credits = (x.filter((F.col("amount") > 0) & in_period("timestamp", start, months))
                .select("user_id", "amount", no_space_upper("description_raw").alias("norm")))
@@ -385,7 +388,7 @@ def employer_income_check(personas: DataFrame, ledger: DataFrame, start: dt.date
 
 def currency_mix(ledger: DataFrame) -> DataFrame:
     """Per user and stored currency: rows, credits, debits and validity."""
-    return (once(ledger).groupBy("user_id", "currency")
+    return (once(ledger, "currency", "amount").groupBy("user_id", "currency")
             .agg(F.count("*").alias("n"), zsum(F.col("amount") > 0).alias("credits"),
                  zsum(F.col("amount") < 0, -F.col("amount")).alias("debits"))
             .withColumn("valid", F.coalesce(F.col("currency").isin(*CURRENCIES), F.lit(False))))
@@ -393,7 +396,7 @@ def currency_mix(ledger: DataFrame) -> DataFrame:
 
 def hot_account_profile(ledger: DataFrame, k: int = 20) -> DataFrame:
     """The k accounts with most rows: rows, active UTC days, share of all rows."""
-    x = once(ledger)
+    x = once(ledger, "timestamp")
     per = x.groupBy("user_id").agg(F.count("*").alias("n_rows"),
                                    F.count_distinct(utc_date("timestamp")).alias("active_days"))
     total = x.count()
@@ -407,7 +410,7 @@ def late_rows_report(ledger: DataFrame, lateness_hours: float = 72.0,
                      period_end: dt.date = add_months(PERIOD_START, PERIOD_MONTHS)) -> DataFrame:
     """Per user: rows arriving later than the allowance after their transaction
     time, the worst delay in hours, and rows loaded after the period closed."""
-    x = once(ledger).filter(F.col("timestamp").isNotNull())
+    x = once(ledger, "timestamp", "loaded_at").filter(F.col("timestamp").isNotNull())
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("timestamp")
     end_us = epoch_seconds(period_end) * 1_000_000
     return x.groupBy("user_id").agg(
@@ -419,7 +422,8 @@ def late_rows_report(ledger: DataFrame, lateness_hours: float = 72.0,
 
 def monthly_cashflow(ledger: DataFrame, start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS) -> DataFrame:
     """Per user and UTC month: income, other credits, spend, net flow (GBP)."""
-    x = once(ledger).filter(F.coalesce(is_gbp(), F.lit(False)) & F.col("timestamp").isNotNull())
+    x = once(ledger, "timestamp", "currency", "is_income", "amount").filter(
+        F.coalesce(is_gbp(), F.lit(False)) & F.col("timestamp").isNotNull())
     inc = F.coalesce(F.col("is_income"), F.lit(False))
     r = x.groupBy("user_id", utc_month("timestamp").alias("month")).agg(
         zsum(inc).alias("income"), zsum(~inc & (F.col("amount") > 0)).alias("other_credits"),
@@ -433,8 +437,9 @@ def monthly_cashflow(ledger: DataFrame, start: dt.date = PERIOD_START, months: i
 def user_audit_scorecard(personas: DataFrame, ledger: DataFrame, start: dt.date = PERIOD_START,
                          months: int = PERIOD_MONTHS) -> DataFrame:
     """One row per persona: volume, income, spend and follow-up checks and how many passed."""
-    inc = user_income(ledger, start, months)
-    fol = (inflow_followups(ledger).groupBy("user_id")
+    rows = once(ledger, "timestamp", "is_income", "currency", "amount", "risk_flag", "source_type")
+    inc = user_income(rows, start, months)
+    fol = (inflow_followups(rows).groupBy("user_id")
            .agg(F.bool_and("two_to_three").alias("followups_ok")))
     r = stated(personas).join(inc, "user_id", "left").join(fol, "user_id", "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0))

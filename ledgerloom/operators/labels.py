@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.matching import DEFAULT_MAX_INLINE, longest_contained
 from ..functions.text import no_space_upper
-from ..session import shared_dir
+from ..session import new_work_dir
 from .audits import employer_stems, payroll_like
 from .ledger import KEY, once
 
@@ -17,36 +17,42 @@ RAILS = ("FPS", "BACS", "BGC", "CHQ", "CHEQUE", "CASHDEP", "CSHDEPOSIT", "POS",
          "DIRECTDEBIT", "ATM", "CASHWDL", "TFRIN", "TFROUT", "MOBILEPAYMENT", "REFUND")
 
 
-def resolve_payer_aliases(aliases: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_payer_aliases(aliases: DataFrame, cut_every: int = 8) -> DataFrame:
     """Root canonical name of every alias, following alias -> canonical chains.
 
-    Pointer doubling: each round replaces a pointer with its target's pointer,
-    so a chain of length L resolves in about log2(L) joins. A chain still open
-    after log2(#aliases) + 1 rounds revisits an alias: cyclic, root and hops
-    null. Each round's state is checkpointed to the shared folder so the plan
-    does not grow with the number of rounds.
+    One hop per round: open chains are joined to the alias table on their
+    current name. A chain ends when its current name is not an alias (root,
+    with the hops taken) or names an alias it already visited (cyclic). Rounds
+    stop when no chain is open; every ``cut_every`` rounds the state is written
+    below the shared folder, so the plan stays short however long the chains.
     """
-    a = aliases.select("alias", "canonical")
-    n = a.count()
-    rounds = max_rounds if max_rounds is not None else max(1, n.bit_length() + 1)
-    names = a.select(F.col("alias").alias("k"))
-    st = (a.join(names, a["canonical"] == names["k"], "left")
-          .select("alias", F.col("canonical").alias("ptr"), F.lit(1).alias("hops"),
-                  F.col("k").isNull().alias("done")))
-    shared_dir(aliases.sparkSession)
-    st = st.checkpoint()
-    for _ in range(rounds):
-        if st.filter(~F.col("done")).isEmpty():
+    spark = aliases.sparkSession
+    base = aliases.select(F.col("alias").alias("b_alias"), F.col("canonical").alias("b_canonical"))
+    st = aliases.select("alias", F.col("canonical").alias("cur"), F.lit(1).alias("hops"),
+                        F.array(F.col("alias")).alias("visited"), F.lit("open").alias("state"))
+    work = None
+    limit = aliases.count() + 1
+    for i in range(limit):
+        j = st.join(base, (st["state"] == "open") & (st["cur"] == base["b_alias"]), "left")
+        is_open = F.col("state") == "open"
+        ended = is_open & F.col("b_alias").isNull()
+        loops = is_open & F.col("b_alias").isNotNull() & F.array_contains("visited", F.col("cur"))
+        step = is_open & ~ended & ~loops
+        st = j.select(
+            "alias",
+            F.when(step, F.col("b_canonical")).otherwise(F.col("cur")).alias("cur"),
+            F.when(step, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
+            F.when(step, F.concat("visited", F.array("cur"))).otherwise(F.col("visited")).alias("visited"),
+            F.when(ended, "done").when(loops, "cyclic").otherwise(F.col("state")).alias("state"))
+        if (i + 1) % cut_every == 0:
+            work = work or new_work_dir(spark, "alias_chains")
+            st.write.parquet(f"{work}/round={i}")
+            st = spark.read.parquet(f"{work}/round={i}")
+        if st.filter(F.col("state") == "open").isEmpty():
             break
-        nxt = st.select(F.col("alias").alias("n_alias"), F.col("ptr").alias("n_ptr"),
-                        F.col("hops").alias("n_hops"), F.col("done").alias("n_done"))
-        j = st.join(nxt, (~st["done"]) & (st["ptr"] == nxt["n_alias"]), "left")
-        st = j.select("alias",
-                      F.when(F.col("done"), F.col("ptr")).otherwise(F.col("n_ptr")).alias("ptr"),
-                      F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("n_hops")).alias("hops"),
-                      F.when(F.col("done"), F.lit(True)).otherwise(F.col("n_done")).alias("done")).checkpoint()
-    return st.select("alias", F.when(F.col("done"), F.col("ptr")).alias("root"),
-                     F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"), (~F.col("done")).alias("cyclic"))
+    done = F.col("state") == "done"
+    return st.select("alias", F.when(done, F.col("cur")).alias("root"),
+                     F.when(done, F.col("hops")).cast("int").alias("hops"), (F.col("state") != "done").alias("cyclic"))
 
 
 def clean_descriptions(ledger: DataFrame, aliases: DataFrame, max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:
@@ -123,7 +129,8 @@ def round_trips(ledger: DataFrame, max_hours: int = 48, tol: float = 0.05) -> Da
     each debit its earliest credit. Both picks are aggregations, not windows
     over a whole account.
     """
-    x = once(ledger).filter((F.col("source_type") == "p2p") & F.col("timestamp").isNotNull())
+    x = once(ledger, "timestamp", "amount", "source_type").filter(
+        (F.col("source_type") == "p2p") & F.col("timestamp").isNotNull())
     day_us = 86_400_000_000
     win_us = max_hours * 3_600_000_000
     c = x.filter(F.col("amount") > 0).select("user_id", F.col("txn_seq").alias("credit_seq"),
@@ -158,9 +165,10 @@ def loop_legs(ledger: DataFrame) -> DataFrame:
 def flag_risk(ledger: DataFrame, personas: DataFrame, merchants: DataFrame, large: float = 1000.00,
               max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:
     """Derived risk flag per distinct row; first matching rule wins."""
-    x = once(ledger).select(*KEY, "amount", "source_type", no_space_upper("description_raw").alias("norm"))
+    rows = once(ledger, "timestamp", "amount", "source_type", "description_raw")
+    x = rows.select(*KEY, "amount", "source_type", no_space_upper("description_raw").alias("norm"))
     x = longest_contained(x, "norm", merchants, "counterparty", ["category"], "m", max_inline=max_inline)
-    legs = loop_legs(ledger).withColumn("leg", F.lit(True))
+    legs = loop_legs(rows).withColumn("leg", F.lit(True))
     x = x.join(legs, KEY, "left")
     x = x.join(employer_stems(personas), "user_id", "left")
     employer = F.coalesce(F.exists(F.coalesce("stems", F.array()), lambda s: F.instr(F.col("norm"), s) > 0),
@@ -181,9 +189,10 @@ def _txt(c):
 
 def label_agreement(ledger: DataFrame, personas: DataFrame, merchants: DataFrame) -> DataFrame:
     """Counts of (given, derived) label pairs for source type, income flag and risk flag."""
-    base = once(ledger).select(*KEY, "source_type", "is_income", "risk_flag")
-    src = classify_source(once(ledger))
-    risk = flag_risk(ledger, personas, merchants)
+    rows = once(ledger, "timestamp", "amount", "source_type", "description_raw", "is_income", "risk_flag")
+    base = rows.select(*KEY, "source_type", "is_income", "risk_flag")
+    src = classify_source(rows)
+    risk = flag_risk(rows, personas, merchants)
     j = base.join(src, KEY).join(risk, KEY)
     pairs = F.array(
         F.struct(F.lit("source_type").alias("label"), _txt("source_type").alias("given"),

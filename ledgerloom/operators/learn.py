@@ -69,7 +69,7 @@ def _numeric(df: DataFrame) -> DataFrame:
 def learn_source_type(ledger: DataFrame) -> DataFrame:
     """Predict source_type from raw text and amount sign, trained on rows whose
     given label is one of the twelve types (others are scored, not learned)."""
-    x = _numeric(once(ledger)).withColumn("label", F.col("source_type"))
+    x = _numeric(once(ledger, "amount", "description_raw", "source_type")).withColumn("label", F.col("source_type"))
     labelled = F.coalesce(F.col("label").isin(*SOURCE_TYPES), F.lit(False))
     _, p = _fit_predict(x, "label", ["f_sign", "f_logamt"], labelled)
     return p.select(*KEY, F.col("source_type").alias("given"), "predicted", "confidence", "is_test")
@@ -78,7 +78,7 @@ def learn_source_type(ledger: DataFrame) -> DataFrame:
 def learn_risk_flag(ledger: DataFrame) -> DataFrame:
     """Predict risk_flag (or none) from text, amount, timing and per-user
     context; trained on rows with a known flag or none."""
-    x = _numeric(once(ledger))
+    x = _numeric(once(ledger, "timestamp", "amount", "description_raw", "risk_flag"))
     hour = F.hour(F.timestamp_micros(F.pmod(F.unix_micros("timestamp"), F.lit(86_400_000_000))))
     x = x.withColumn("f_hour", F.coalesce(hour.cast("double"), F.lit(-1.0)))
     per_user = x.groupBy("user_id").agg(F.log1p(F.count("*")).alias("f_user_rows"),
@@ -97,7 +97,7 @@ def learn_risk_flag(ledger: DataFrame) -> DataFrame:
 def learn_income_flag(ledger: DataFrame) -> DataFrame:
     """Predict is_income for every credit from text, amount and how often the
     same payer stem recurs in the user's credits; trained on labelled credits."""
-    x = _numeric(once(ledger).filter(F.col("amount") > 0))
+    x = _numeric(once(ledger, "amount", "description_raw", "is_income").filter(F.col("amount") > 0))
     stem = F.substring(F.regexp_replace(no_space_upper("description_raw"), r"[^A-Z]", ""), 1, 10)
     x = x.withColumn("__stem", stem)
     rec = x.groupBy("user_id", "__stem").agg(F.count("*").alias("__rec"))

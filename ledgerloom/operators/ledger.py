@@ -22,9 +22,16 @@ SUSPICIOUS = ("unexplained inflow", "fraud_like")
 INCOME_SOURCES = ("platform", "agency", "tuition", "govt", "cheque", "cash_deposit")
 
 
-def once(ledger: DataFrame) -> DataFrame:
-    """Ledger rows once per (user_id, txn_seq); rows equal in the key are copies."""
-    return ledger.dropDuplicates(KEY)
+def once(ledger: DataFrame, *cols: str) -> DataFrame:
+    """Ledger rows once per (user_id, txn_seq); rows equal in the key are copies.
+
+    With ``cols``, only the key and those columns are kept and copies are
+    removed by a hash aggregation on them, which is cheaper than keeping one
+    row per key; without, every column is kept.
+    """
+    if not cols:
+        return ledger.dropDuplicates(KEY)
+    return ledger.select(*dict.fromkeys([*KEY, *cols])).distinct()
 
 
 def is_gbp(c="currency") -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_evaluated
 from ..functions.ids import user_id_of
-from ..functions.jsontext import parse_status, records_of, text_list, text_record
+from ..functions.jsontext import marked_records, parse_answer, text_list, text_record
 from ..functions.text import strip_fences as strip_fences_col
 from ..functions.values import iso_date, iso_timestamp, to_bool, to_integral_int, to_money
 
@@ -19,11 +20,13 @@ def strip_fences(responses: DataFrame) -> DataFrame:
 
 
 def with_status(responses: DataFrame) -> DataFrame:
-    """Add body, status (call_error, invalid_json, not_array, not_objects, ok)
-    and n_elements (array length when ok)."""
-    x = responses.withColumn("body", strip_fences_col("content"))
-    x = x.withColumn("status", parse_status(F.col("error"), F.col("body")))
-    return x.withColumn("n_elements", F.when(F.col("status") == "ok", F.size(records_of("body"))).cast("int"))
+    """Add body, status (call_error, invalid_json, not_array, not_objects, ok),
+    records (when ok) and n_elements (array length when ok)."""
+    x = with_evaluated(responses, "body", strip_fences_col("content"))
+    x = with_evaluated(x, "__m", F.when(F.col("error").isNull(), marked_records("body")))
+    x = with_evaluated(x, "__p", parse_answer(F.col("error"), F.col("body"), F.col("__m")))
+    x = x.withColumn("status", F.col("__p.status")).withColumn("records", F.col("__p.records")).drop("__p", "__m")
+    return x.withColumn("n_elements", F.size("records").cast("int"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -35,9 +38,9 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
     """Per request, the latest usable answer (ties: greatest content):
     request_id, created_at, content, records (array of key -> text maps)."""
     ok = with_status(responses).filter(F.col("status") == "ok")
-    best = ok.groupBy("request_id").agg(F.max(F.struct("created_at", "content")).alias("m"))
-    best = best.select("request_id", F.col("m.created_at").alias("created_at"), F.col("m.content").alias("content"))
-    return best.withColumn("records", records_of(strip_fences_col("content")))
+    w = Window.partitionBy("request_id").orderBy(F.desc("created_at"), F.desc("content"))
+    best = ok.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    return best.select("request_id", "created_at", "content", "records")
 
 
 def explode_personas(requests: DataFrame, responses: DataFrame) -> DataFrame:

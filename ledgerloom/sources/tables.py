@@ -8,9 +8,18 @@ TABLES = ("personas", "ledger", "model_requests", "model_responses", "statement_
           "runs", "prices", "merchants", "payer_aliases", "income_keywords")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    task slots (a small file with one row group is read by one task, which
+    then does all the per-row text work alone). Large inputs already split
+    into many partitions are returned unchanged, so no shuffle is added."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and projections push into the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 class Tables:
