@@ -19,7 +19,7 @@ from ..functions.period import (PERIOD_MONTHS, PERIOD_START, add_months, epoch_s
 from ..functions.sequence import with_previous
 from ..functions.text import before_dash, is_blank, no_space_upper, ptrim, squeeze_spaces
 from .ledger import (CURRENCIES, EVENT_TYPES, KEY, MONEY, RISK_FLAGS, SOURCE_TYPES, SUSPICIOUS, is_gbp, once,
-                     period_income, persona_ids, stated, zsum)
+                     period_income, persona_ids, stated, stated_values, zsum)
 
 REQUIRED_PERSONA_FIELDS = ("full_name", "age", "gender", "location", "ethnicity", "occupations",
                            "persona_summary", "income_streams", "expense_behavior")
@@ -191,10 +191,12 @@ def income_gaps(ledger: DataFrame) -> DataFrame:
 def income_cadence(ledger: DataFrame, max_tuition_per_week: int = 2) -> DataFrame:
     """Per user and income source: payments, median gap in days, cadence class,
     and (tuition only) weeks with more than the allowed number of payments."""
-    g = income_gaps(ledger)
+    pay = income_payments(ledger)
+    g = with_previous(pay, ["user_id", "source_type"], "timestamp", "txn_seq")
+    g = g.withColumn("gap_days", (secs("timestamp") - secs("prev_ts")) / F.lit(86400.0))
     stats = g.groupBy("user_id", "source_type").agg(F.count("*").alias("payments"),
                                                      F.median("gap_days").alias("median_gap_days"))
-    weeks = (g.filter(F.col("source_type") == "tuition")
+    weeks = (pay.filter(F.col("source_type") == "tuition")
              .groupBy("user_id", "source_type", monday_of(utc_date("timestamp")).alias("wk")).count()
              .filter(F.col("count") > max_tuition_per_week)
              .groupBy("user_id", "source_type").agg(F.count("*").alias("weeks_over_limit")))
@@ -234,11 +236,11 @@ def income_stats(personas: DataFrame, ledger: DataFrame, start: dt.date = PERIOD
                                  F.count_if(F.col("n").isNull()).cast("int").alias("empty_months"))
     s = s.withColumn("variance_pct", F.when(F.col("mean_monthly") != 0,
                                             F.col("std_monthly") / F.col("mean_monthly") * 100))
-    st = (stated(personas, name="stated_mean")
-          .join(stated(personas, "monthly_income_standard_deviation_in_gbp", "monthly_income_std_dev_gbp",
-                       "stated_std"), "user_id")
-          .join(stated(personas, "monthly_income_variance_in_percent", "monthly_income_variance_pct",
-                       "stated_variance_pct"), "user_id"))
+    st = stated_values(personas, [("average_monthly_income_in_gbp", "average_monthly_income_gbp", "stated_mean"),
+                                  ("monthly_income_standard_deviation_in_gbp", "monthly_income_std_dev_gbp",
+                                   "stated_std"),
+                                  ("monthly_income_variance_in_percent", "monthly_income_variance_pct",
+                                   "stated_variance_pct")])
     return s.join(st, "user_id").select("user_id", "mean_monthly", "std_monthly", "variance_pct", "stated_mean",
                                         "stated_std", "stated_variance_pct", "empty_months")
 

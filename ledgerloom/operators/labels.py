@@ -122,6 +122,11 @@ def classify_source(ledger: DataFrame) -> DataFrame:
 
 
 def round_trips(ledger: DataFrame, max_hours: int = 48, tol: float = 0.05) -> DataFrame:
+    """One-to-one transfer-in / quick transfer-out pairs of a ledger (see :func:`round_trip_pairs`)."""
+    return round_trip_pairs(once(ledger, "timestamp", "amount", "source_type"), max_hours, tol)
+
+
+def round_trip_pairs(rows: DataFrame, max_hours: int = 48, tol: float = 0.05) -> DataFrame:
     """Transfer-in / quick transfer-out pairs of about the same size, one to one.
 
     Credits are exploded over the UTC days their window touches and equi-joined
@@ -129,8 +134,7 @@ def round_trips(ledger: DataFrame, max_hours: int = 48, tol: float = 0.05) -> Da
     each debit its earliest credit. Both picks are aggregations, not windows
     over a whole account.
     """
-    x = once(ledger, "timestamp", "amount", "source_type").filter(
-        (F.col("source_type") == "p2p") & F.col("timestamp").isNotNull())
+    x = rows.filter((F.col("source_type") == "p2p") & F.col("timestamp").isNotNull())
     day_us = 86_400_000_000
     win_us = max_hours * 3_600_000_000
     c = x.filter(F.col("amount") > 0).select("user_id", F.col("txn_seq").alias("credit_seq"),
@@ -155,9 +159,10 @@ def round_trips(ledger: DataFrame, max_hours: int = 48, tol: float = 0.05) -> Da
                        ((F.col("k.d_us") - F.col("k.c_us")) / F.lit(3_600_000_000.0)).alias("gap_hours"))
 
 
-def loop_legs(ledger: DataFrame) -> DataFrame:
-    """(user_id, txn_seq) of every leg of a round-trip pair."""
-    p = round_trips(ledger)
+def loop_legs(rows: DataFrame) -> DataFrame:
+    """(user_id, txn_seq) of every leg of a round-trip pair among rows already
+    counted once per key."""
+    p = round_trip_pairs(rows)
     return (p.select("user_id", F.col("credit_seq").alias("txn_seq"))
             .unionByName(p.select("user_id", F.col("debit_seq").alias("txn_seq"))).distinct())
 
@@ -165,7 +170,13 @@ def loop_legs(ledger: DataFrame) -> DataFrame:
 def flag_risk(ledger: DataFrame, personas: DataFrame, merchants: DataFrame, large: float = 1000.00,
               max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:
     """Derived risk flag per distinct row; first matching rule wins."""
-    rows = once(ledger, "timestamp", "amount", "source_type", "description_raw")
+    return risk_flags(once(ledger, "timestamp", "amount", "source_type", "description_raw"), personas, merchants,
+                      large, max_inline)
+
+
+def risk_flags(rows: DataFrame, personas: DataFrame, merchants: DataFrame, large: float = 1000.00,
+               max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:
+    """Derived risk flag for rows already counted once per key."""
     x = rows.select(*KEY, "amount", "source_type", no_space_upper("description_raw").alias("norm"))
     x = longest_contained(x, "norm", merchants, "counterparty", ["category"], "m", max_inline=max_inline)
     legs = loop_legs(rows).withColumn("leg", F.lit(True))
@@ -192,7 +203,7 @@ def label_agreement(ledger: DataFrame, personas: DataFrame, merchants: DataFrame
     rows = once(ledger, "timestamp", "amount", "source_type", "description_raw", "is_income", "risk_flag")
     base = rows.select(*KEY, "source_type", "is_income", "risk_flag")
     src = classify_source(rows)
-    risk = flag_risk(rows, personas, merchants)
+    risk = risk_flags(rows, personas, merchants)
     j = base.join(src, KEY).join(risk, KEY)
     pairs = F.array(
         F.struct(F.lit("source_type").alias("label"), _txt("source_type").alias("given"),

@@ -59,5 +59,13 @@ def stated(personas: DataFrame, canonical: str = "average_monthly_income_in_gbp"
             .agg(F.when(F.count_distinct("v") == 1, F.min("v")).alias(name)))
 
 
+def stated_values(personas: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Several stated income_streams values per user in one aggregation:
+    fields are (canonical, variant, output name)."""
+    vals = [F.coalesce(F.col(f"income_streams.{c}"), F.col(f"income_streams.{v}")).alias(n) for c, v, n in fields]
+    x = personas.select("user_id", *vals)
+    return x.groupBy("user_id").agg(*[F.when(F.count_distinct(n) == 1, F.min(n)).alias(n) for _, _, n in fields])
+
+
 def persona_ids(personas: DataFrame) -> DataFrame:
     return personas.select("user_id").distinct()
