@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.matching import all_contained
 from ..functions.period import (PERIOD_MONTHS, PERIOD_START, add_months, epoch_seconds, in_period, monday_of,
-                                secs, ts_lit, utc_date, utc_month)
+                                secs, utc_date, utc_month)
 from ..functions.sequence import with_previous
 from ..functions.text import before_dash, is_blank, no_space_upper, ptrim, squeeze_spaces
 from .ledger import (CURRENCIES, EVENT_TYPES, KEY, MONEY, RISK_FLAGS, SOURCE_TYPES, SUSPICIOUS, is_gbp, once,

@@ -38,7 +38,6 @@ SOURCE_OF_TYPE = {"gig": "platform", "freelance": "agency", "multi-source": "tui
                   "seasonal": "agency", "bonus": "agency", "cash-heavy": "cash_deposit", "blended": "agency"}
 CADENCE_OF_TYPE = {"gig": "irregular", "freelance": "monthly", "multi-source": "weekly", "self-employed": "fortnightly",
                    "seasonal": "irregular", "bonus": "monthly", "cash-heavy": "weekly", "blended": "fortnightly"}
-PAYMENTS_OF_CADENCE = {"weekly": 25, "fortnightly": 12, "monthly": 6}
 
 FIRST_NAMES = ["Amara", "Ben", "Chloé", "Dev", "Eilidh", "Farid", "Grace", "Hamza", "Isla", "Jonah", "Kavya", "Liam",
                "Maya", "Niall", "Olu", "Priya", "Rhys", "Siân", "Tariq", "Una", "Wren", "Yusuf", "Zara"]
@@ -50,7 +49,6 @@ GENDERS = ["Female", "Male", "Non-binary", "Prefer not to say"]
 ETHNICITIES = ["White British", "British Pakistani", "Black British African", "British Indian", "Mixed",
                "White Polish", "British Chinese", "Black British Caribbean"]
 PAYERS = ["Northgate Staffing", "Harbour Care Group", "Ridgeway Logistics", "Fenwick Academy Trust", "Copperleaf Temps"]
-PLATFORMS = ["RideLoop", "DropNest", "GigTrail"]
 EDGE_CASES = ["One-off spike: a £{x} bonus in March lifted one month well above the usual",
               "Peer transfers from a relative are labelled like wages and look like payroll",
               "One payer cannot be verified: the reference changes and no employer record matches"]

@@ -1,6 +1,5 @@
 """CSV sources and sinks: statement files, persona CSV, per-user transaction CSVs."""
 
-import datetime as dt
 import os
 from decimal import Decimal
 
