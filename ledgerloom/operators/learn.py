@@ -51,6 +51,8 @@ def _stages(numeric: list[str], label_col: str, hash_bits: int = 14, max_iter: i
 
 def _fit_predict(rows: DataFrame, label_col: str, numeric: list[str], labelled) -> tuple[PipelineModel, DataFrame]:
     x = text_features(rows).withColumn("is_test", holdout())
+    x = x.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in numeric else F.col(c)
+                   for c in x.columns])
     train = x.filter(~F.col("is_test") & labelled)
     model = Pipeline(stages=_stages(numeric, label_col)).fit(train)
     labels = model.stages[-2].labels
@@ -98,10 +100,11 @@ def learn_income_flag(ledger: DataFrame) -> DataFrame:
     """Predict is_income for every credit from text, amount and how often the
     same payer stem recurs in the user's credits; trained on labelled credits."""
     x = _numeric(once(ledger, "amount", "description_raw", "is_income").filter(F.col("amount") > 0))
-    stem = F.substring(F.regexp_replace(no_space_upper("description_raw"), r"[^A-Z]", ""), 1, 10)
+    stem = F.coalesce(F.substring(F.regexp_replace(no_space_upper("description_raw"), r"[^A-Z]", ""), 1, 10), F.lit(""))
     x = x.withColumn("__stem", stem)
     rec = x.groupBy("user_id", "__stem").agg(F.count("*").alias("__rec"))
-    x = x.join(rec, ["user_id", "__stem"], "left").withColumn("f_recur", F.log1p(F.col("__rec")).cast("double"))
+    x = x.join(rec, ["user_id", "__stem"], "left").withColumn(
+        "f_recur", F.coalesce(F.log1p(F.col("__rec")).cast("double"), F.lit(0.0)))
     x = x.withColumn("label", F.col("is_income").cast("string"))
     _, p = _fit_predict(x, "label", ["f_logamt", "f_recur"], F.col("label").isNotNull())
     return p.select(*KEY, F.col("is_income").alias("given"), (F.col("predicted") == "true").alias("predicted"),
