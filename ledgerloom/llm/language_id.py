@@ -60,7 +60,8 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1_000) -> dict[st
     """
     known = docs.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "text", "lang")
     share = known.groupBy("lang").count().select("lang", (F.lit(texts_per_language) / F.col("count")).alias("share"))
-    drawn = (known.join(share, "lang").where((F.xxhash64("doc_id").bitwiseAND(0xFFFFF) / 0xFFFFF) <= F.col("share")))
+    # One row per language, as in the result that the caller holds in memory.
+    drawn = (known.join(F.broadcast(share), "lang").where((F.xxhash64("doc_id").bitwiseAND(0xFFFFF) / 0xFFFFF) <= F.col("share")))
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiler, sums = Profiler(), {}
