@@ -55,7 +55,7 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, in order: array<struct<role, text>>."""
-    blocks = F.slice(F.split(formatted, r"<\|turn\|>", -1), 2, 2**31 - 1)
+    blocks = F.slice(F.split(formatted, r"<\|turn\|>", -1), 2, 2**30)
 
     def of_block(block: Column) -> Column:
         halves = F.split(F.substring_index(block, END, 1), r"<\|text\|>", -1)
