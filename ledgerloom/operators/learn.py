@@ -100,7 +100,7 @@ def learn_income_flag(ledger: DataFrame) -> DataFrame:
     """Predict is_income for every credit from text, amount and how often the
     same payer stem recurs in the user's credits; trained on labelled credits."""
     x = _numeric(once(ledger, "amount", "description_raw", "is_income").filter(F.col("amount") > 0))
-    stem = F.coalesce(F.substring(F.regexp_replace(no_space_upper("description_raw"), r"[^A-Z]", ""), 1, 10), F.lit(""))
+    stem = F.coalesce(F.regexp_replace(no_space_upper("description_raw"), r"[^A-Z]", ""), F.lit(""))
     x = x.withColumn("__stem", stem)
     rec = x.groupBy("user_id", "__stem").agg(F.count("*").alias("__rec"))
     x = x.join(rec, ["user_id", "__stem"], "left").withColumn(

@@ -32,7 +32,7 @@ def persona_requests(runs: DataFrame) -> DataFrame:
     """Request rows for the persona stage of every plannable run."""
     p = rq.persona_prompts(runs)
     return p.select(F.sha2(F.concat_ws("|", F.lit("personas"), F.col("run_id").cast("string"),
-                                       F.col("batch_no").cast("string")), 256).substr(1, 24).alias("request_id"),
+                                       F.col("batch_no").cast("string")), 256).alias("request_id"),
                     "run_id", F.lit("personas").alias("stage"), "model", "batch_no", "start", "n",
                     F.col("n").alias("batch_size_asked"), _messages(F.col("content")).alias("messages"))
 
@@ -41,7 +41,7 @@ def transaction_requests(personas: DataFrame, run_id: int, model: str, months: i
     """Request rows for the transaction stage, one per persona row."""
     p = rq.transaction_prompts(personas, months)
     return p.select(F.sha2(F.concat_ws("|", F.lit("transactions"), F.lit(str(run_id)), F.col("user_id"),
-                                       F.col("content")), 256).substr(1, 24).alias("request_id"),
+                                       F.col("content")), 256).alias("request_id"),
                     F.lit(run_id).cast("long").alias("run_id"), F.lit("transactions").alias("stage"),
                     F.lit(model).alias("model"), "user_id", "months",
                     _messages(F.col("content")).alias("messages")).dropDuplicates(["request_id"])
@@ -139,9 +139,10 @@ def persona_stage(spark: SparkSession, runs: DataFrame, client_factory: Callable
     reqs = spark.read.parquet(f"{work}/persona_requests")
     answers = complete_and_store(spark, reqs, f"{work}/responses", client_factory, **call_opts)
     personas = ingest_personas_frame(reqs, answers).join(reqs.select("request_id", "run_id"), "request_id")
-    personas.select("run_id", *PERSONA_COLUMNS).write.mode("overwrite").partitionBy("run_id") \
-        .parquet(f"{work}/personas")
-    return spark.read.parquet(f"{work}/personas")
+    personas = personas.select(*PERSONA_COLUMNS, "run_id")
+    personas.write.mode("overwrite").partitionBy("run_id").parquet(f"{work}/personas")
+    # Runs without users write no file to take a schema from.
+    return spark.read.schema(personas.schema).parquet(f"{work}/personas")
 
 
 def transaction_stage(spark: SparkSession, personas: DataFrame, run_id: int, model: str,
