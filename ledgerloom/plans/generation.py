@@ -168,7 +168,7 @@ def full_run(spark: SparkSession, runs: DataFrame, client_factory: Callable[[],
     settings = persona_runs.select("run_id", "model", "months").collect()  # a handful of run settings
     ledger = None
     for r in settings:
-        stored = spark.read.parquet(f"{work}/personas").filter(F.col("run_id") == r["run_id"])
+        stored = personas.filter(F.col("run_id") == r["run_id"])
         ledger = transaction_stage(spark, stored, r["run_id"], r["model"], client_factory, work,
                                    months=r["months"], **call_opts)
     if ledger is not None:
