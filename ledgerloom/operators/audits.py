@@ -317,21 +317,29 @@ def followup_counts(inflows: DataFrame, debits: DataFrame, min_hours: int = 24,
                     keep: tuple = ("timestamp", "amount", "risk_flag")) -> DataFrame:
     """Per inflow: debits of the same user in [t + min_hours, t + max_hours].
 
-    A range join: each inflow is exploded over the few UTC days its window
-    touches and equi-joined to debits on (user_id, day), then checked exactly.
-    The day in the key spreads one busy account over many tasks.
+    Both ends of each inflow's window are marked on the user's time line, and
+    the debits up to one end are taken from those up to the other. Debits are
+    counted within a (user, UTC day) and carried over by a small per-day table,
+    so work grows with the rows of a busy account, not with its pairs.
     """
-    day = 86_400_000_000
-    lo_us, hi_us = min_hours * 3_600_000_000, max_hours * 3_600_000_000
-    t = F.unix_micros("timestamp")
-    cols = list(dict.fromkeys([*KEY, "timestamp", *keep]))
-    keyed = inflows.select(*cols).withColumn(
-        "__day", F.explode(F.sequence(F.floor((t + lo_us) / F.lit(day)), F.floor((t + hi_us) / F.lit(day)))))
-    d = debits.select(F.col("user_id").alias("d_user"), F.floor(F.unix_micros("timestamp") / F.lit(day)).alias("d_day"),
-                      F.unix_micros("timestamp").alias("d_us"))
-    j = keyed.join(d, (keyed["user_id"] == d["d_user"]) & (keyed["__day"] == d["d_day"]) &
-                   (d["d_us"] >= t + lo_us) & (d["d_us"] <= t + hi_us), "left")
-    return j.groupBy(*KEY, *keep).agg(F.count("d_us").alias("n_followups"))
+    t, hour = F.unix_micros("timestamp"), 3_600_000_000
+    cols = list(dict.fromkeys([*KEY, *keep]))
+    ends = F.array(F.struct((t + min_hours * hour).alias("us"), F.lit(0).alias("turn"), F.lit(-1).alias("sign")),
+                   F.struct((t + max_hours * hour).alias("us"), F.lit(2).alias("turn"), F.lit(1).alias("sign")))
+    marks = inflows.select(F.col("user_id").alias("__user"), F.struct(*cols).alias("__row"), F.explode(ends).alias("__e"))
+    line = marks.select("__user", "__row", "__e.*").unionByName(
+        debits.select(F.col("user_id").alias("__user"), t.alias("us"), F.lit(1).alias("turn")), allowMissingColumns=True)
+    line = line.filter(F.col("__user").isNotNull()).withColumn("__day", F.floor(F.col("us") / F.lit(24 * hour)))
+    in_day = Window.partitionBy("__user", "__day").orderBy("us", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("__user").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (line.groupBy("__user", "__day").agg(F.count_if(F.col("turn") == 1).alias("__n"))
+            .select("__user", "__day", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")))
+    counted = (line.withColumn("__upto", F.count_if(F.col("turn") == 1).over(in_day)).filter(F.col("turn") != 1)
+               .join(days, ["__user", "__day"]))
+    found = counted.groupBy("__row").agg(F.sum(F.col("sign") * (F.col("__before") + F.col("__upto"))).alias("n_followups"))
+    no_user = (inflows.filter(F.col("user_id").isNull()).select(F.struct(*cols).alias("__row")).distinct()
+               .withColumn("n_followups", F.lit(0).cast("long")))
+    return found.unionAll(no_user).select("__row.*", "n_followups")
 
 
 def inflow_followups(ledger: DataFrame, min_hours: int = 24, max_hours: int = 120,

@@ -126,13 +126,18 @@ def round_trips(ledger: DataFrame, max_hours: int = 48, tol: float = 0.05) -> Da
     return round_trip_pairs(once(ledger, "timestamp", "amount", "source_type"), max_hours, tol)
 
 
+def _size_band(size):
+    """Number of the 5% wide band that a positive amount falls into; a larger amount never has a smaller one."""
+    return F.floor(F.log(F.greatest(size, F.lit(0.001))) / F.lit(0.05))
+
+
 def round_trip_pairs(rows: DataFrame, max_hours: int = 48, tol: float = 0.05) -> DataFrame:
     """Transfer-in / quick transfer-out pairs of about the same size, one to one.
 
-    Credits are exploded over the UTC days their window touches and equi-joined
-    to debits on (user_id, day); each credit keeps its earliest candidate, then
-    each debit its earliest credit. Both picks are aggregations, not windows
-    over a whole account.
+    Credits are exploded over the UTC days and the bands of size that their
+    partners can have, and equi-joined to debits on (user_id, day, band); each
+    credit keeps its earliest candidate, then each debit its earliest credit.
+    Both picks are aggregations, not windows over a whole account.
     """
     x = rows.filter((F.col("source_type") == "p2p") & F.col("timestamp").isNotNull())
     day_us = 86_400_000_000
@@ -141,12 +146,14 @@ def round_trip_pairs(rows: DataFrame, max_hours: int = 48, tol: float = 0.05) ->
                                             F.col("amount").alias("credit_amount"),
                                             F.unix_micros("timestamp").alias("c_us"))
     c = c.withColumn("day", F.explode(F.sequence(F.floor(F.col("c_us") / day_us), F.floor((F.col("c_us") + win_us) / day_us))))
+    size = F.col("credit_amount").cast("double")
+    c = c.withColumn("band", F.explode(F.sequence(_size_band(size * (1 - tol) * (1 - 1e-9)), _size_band(size * (1 + tol) * (1 + 1e-9)))))
     d = x.filter(F.col("amount") < 0).select(F.col("user_id").alias("d_user"), F.col("txn_seq").alias("debit_seq"),
                                             F.col("amount").alias("debit_amount"),
                                             F.unix_micros("timestamp").alias("d_us"))
-    d = d.withColumn("d_day", F.floor(F.col("d_us") / day_us))
+    d = d.withColumn("d_day", F.floor(F.col("d_us") / day_us)).withColumn("d_band", _size_band(-F.col("debit_amount").cast("double")))
     lo, hi = F.lit(1 - tol).cast("decimal(4,2)"), F.lit(1 + tol).cast("decimal(4,2)")
-    j = c.join(d, (c["user_id"] == d["d_user"]) & (c["day"] == d["d_day"]) & (d["d_us"] > c["c_us"]) &
+    j = c.join(d, (c["user_id"] == d["d_user"]) & (c["day"] == d["d_day"]) & (c["band"] == d["d_band"]) & (d["d_us"] > c["c_us"]) &
                (d["d_us"] <= c["c_us"] + win_us) & (lo * c["credit_amount"] <= -d["debit_amount"]) &
                (-d["debit_amount"] <= hi * c["credit_amount"]))
     first = (j.groupBy("user_id", "credit_seq")
@@ -162,9 +169,8 @@ def round_trip_pairs(rows: DataFrame, max_hours: int = 48, tol: float = 0.05) ->
 def loop_legs(rows: DataFrame) -> DataFrame:
     """(user_id, txn_seq) of every leg of a round-trip pair among rows already
     counted once per key."""
-    p = round_trip_pairs(rows)
-    return (p.select("user_id", F.col("credit_seq").alias("txn_seq"))
-            .unionByName(p.select("user_id", F.col("debit_seq").alias("txn_seq"))).distinct())
+    return round_trip_pairs(rows).select(
+        "user_id", F.explode(F.array("credit_seq", "debit_seq")).alias("txn_seq")).distinct()
 
 
 def flag_risk(ledger: DataFrame, personas: DataFrame, merchants: DataFrame, large: float = 1000.00,

@@ -66,11 +66,11 @@ def explode_transactions(requests: DataFrame, responses: DataFrame) -> DataFrame
                     F.map_filter("record", lambda k, v: k != "user_id").alias("record"), "created_at")
 
 
-def union_records(*batches: DataFrame, record_col: str = "record", order_col: str | None = None) -> DataFrame:
+def union_records(*batches: DataFrame, record_col: str = "record", order_by: tuple[str, ...] = ()) -> DataFrame:
     """Append raw record batches into one wide table.
 
     Columns are the union of record keys in first-seen order (batch order, then
-    ``order_col`` within a batch, then key position); absent values are null.
+    ``order_by`` within a batch, then key position); absent values are null.
     Batches are appended without de-duplicating. Only the key list reaches the
     driver.
     """
@@ -78,7 +78,7 @@ def union_records(*batches: DataFrame, record_col: str = "record", order_col: st
     for i, b in enumerate(batches):
         t = b.withColumn("__batch", F.lit(i))
         tagged = t if tagged is None else tagged.unionByName(t, allowMissingColumns=True)
-    order = [F.col("__batch")] + ([F.col(order_col)] if order_col else [])
+    order = [F.col("__batch")] + [F.col(c) for c in order_by]
     keys = (tagged.select(*order, F.posexplode(F.map_keys(record_col)).alias("__kpos", "__key"))
             .groupBy("__key").agg(F.min(F.struct(*order, F.col("__kpos"))).alias("__first"))
             .orderBy("__first").select("__key").collect())

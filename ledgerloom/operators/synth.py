@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import between, draw_u32, pick, uniform
 from ..functions.matching import longest_contained
+from ..functions.sizing import broadcast_if_small
 from ..functions.period import PERIOD_MONTHS, PERIOD_START, add_months, epoch_seconds
 from ..functions.text import no_space_upper
 from .labels import resolve_payer_aliases
@@ -143,8 +144,12 @@ def synth_personas(ids: DataFrame, seed: int = 7) -> DataFrame:
 def one_persona_per_user(personas: DataFrame) -> DataFrame:
     """Personas with a positive stated income, one per user_id (smallest full_name row)."""
     p = personas.withColumn("stated", stated_income()).filter(F.col("stated") > 0)
-    m = p.groupBy("user_id").agg(F.min(F.struct(F.col("full_name"), F.col("stated"), F.to_json(F.col("occupations")).alias("o"))).alias("m"))
-    return m.select("user_id", F.col("m.stated").alias("stated"), F.col("m.o").alias("occupations_json"))
+    spread = F.coalesce(F.col("income_streams.monthly_income_standard_deviation_in_gbp"),
+                        F.col("income_streams.monthly_income_std_dev_gbp"))
+    m = p.groupBy("user_id").agg(F.min(F.struct(F.col("full_name"), F.col("stated"), F.to_json(F.col("occupations")).alias("o"),
+                                                spread.alias("spread"))).alias("m"))
+    return m.select("user_id", F.col("m.stated").alias("stated"), F.col("m.o").alias("occupations_json"),
+                    F.col("m.spread").alias("stated_spread"))
 
 
 def _split_pence(df: DataFrame, group: list[str], total_pence: Column, weight: Column, out: str) -> DataFrame:
@@ -166,8 +171,9 @@ def _split_pence(df: DataFrame, group: list[str], total_pence: Column, weight: C
 def synth_income(personas: DataFrame, seed: int = 7, start: dt.date = PERIOD_START,
                  months: int = PERIOD_MONTHS) -> DataFrame:
     """Income credits per persona on its cadence, totalling 95-105% of the
-    stated monthly income x months (inside the ±15% rule)."""
-    lo_us, hi_us = _period_us(start, months)
+    stated monthly income x months (inside the ±15% rule). Monthly sums vary by
+    the stated standard deviation; without one, months are alike. No month
+    falls below a twentieth of the mean, so an extreme deviation is not reached."""
     p = one_persona_per_user(personas)
     u = F.col("user_id")
     itype = F.element_at(_lit_array(INCOME_TYPES),
@@ -178,30 +184,56 @@ def synth_income(personas: DataFrame, seed: int = 7, start: dt.date = PERIOD_STA
     n = (F.when(cadence == "weekly", 25).when(cadence == "fortnightly", 12).when(cadence == "monthly", 6)
          .otherwise(between(seed, 18, 28, u, "npay")))
     total = F.floor(F.col("stated") * 100 * months * (F.lit(0.95) + uniform(seed, u, "tot") * 0.10))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: uniform(seed, u, "month", i))
     p = p.select("user_id", "stated", itype.alias("income_type"), src.alias("source_type"),
-                 total.cast("long").alias("total_pence"))
+                 total.cast("long").alias("total_pence"), draws.alias("draws"),
+                 (F.coalesce("stated_spread", F.lit(0)).cast("double") / F.col("stated").cast("double")).alias("spread"))
+    mean = F.aggregate("draws", F.lit(0.0), lambda a, x: a + x) / months
+    p = p.withColumn("mean", mean)
+    squares = F.aggregate("draws", F.lit(0.0), lambda a, x: a + (x - F.col("mean")) * (x - F.col("mean")))
+    p = p.withColumn("dev", F.sqrt(squares / max(months - 1, 1)))
     p = p.withColumn("n", F.least(n.cast("long"), F.col("total_pence")))
     x = p.withColumn("txn_seq", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
-    slot = F.lit(hi_us - lo_us) / F.col("n")
-    us = F.lit(lo_us) + F.floor(F.col("txn_seq") * slot + uniform(seed, u, "t", F.col("txn_seq")) * slot * 0.8)
+    # Payments are dealt evenly to the months, and evenly to the days of each month.
+    x = x.withColumn("month", F.floor(F.col("txn_seq") * months / F.col("n")).cast("int"))
+    starts = _lit_array([epoch_seconds(add_months(start, i)) * 1_000_000 for i in range(months + 1)])
+    first, after = (F.ceil((F.col("month") + k) * F.col("n") / months) for k in (0, 1))
+    begin, end = (F.element_at(starts, F.col("month") + k) for k in (1, 2))
+    slot = (end - begin) / (after - first)
+    us = begin + F.floor((F.col("txn_seq") - first + uniform(seed, u, "t", F.col("txn_seq")) * 0.8) * slot)
     x = x.withColumn("timestamp", F.timestamp_micros(us.cast("long")))
-    x = _split_pence(x, ["user_id"], F.col("total_pence"), F.lit(0.6) + uniform(seed, u, "w", F.col("txn_seq")), "amount")
+    x = x.withColumn("own", F.lit(0.6) + uniform(seed, u, "w", F.col("txn_seq")))
+    z = F.when(F.col("dev") > 0, (F.element_at("draws", F.col("month") + 1) - F.col("mean")) / F.col("dev")).otherwise(0.0)
+    x = x.withColumn("weight", F.greatest(F.lit(0.05), F.lit(1.0) + F.col("spread") * z) * F.col("own")
+                     / F.sum("own").over(Window.partitionBy("user_id", "month")))
+    x = _split_pence(x, ["user_id"], F.col("total_pence"), F.col("weight"), "amount")
     return x.select("user_id", "txn_seq", "timestamp", "amount", "source_type", F.lit(True).alias("is_income"),
                     F.lit("CREDIT").alias("transaction_type"), F.lit("GBP").alias("currency"), "income_type")
 
 
 # --- spending --------------------------------------------------------------
 
-def _merchant_array(merchants: DataFrame | None, gambling: bool) -> Column:
-    if merchants is None:
-        rows = DEFAULT_GAMBLING if gambling else DEFAULT_MERCHANTS
-    else:
-        m = merchants.filter((F.col("category") == "gambling") if gambling else (F.col("category") != "gambling"))
-        if m.limit(10_001).count() > 10_000:
-            raise ValueError("merchant table too large to embed")
-        rows = [(r["counterparty"], r["merchant_name"], r["mcc"]) for r in m.orderBy("counterparty").collect()]
-        rows = rows or (DEFAULT_GAMBLING if gambling else DEFAULT_MERCHANTS)
-    return F.array(*[F.struct(F.lit(c).alias("cp"), F.lit(n).alias("name"), F.lit(m).alias("mcc")) for c, n, m in rows])
+def _numbered_merchants(merchants: DataFrame) -> DataFrame:
+    """number (from 0, without gaps) and __merchant for every row, numbered in buckets so that no task sorts them all."""
+    m = merchants.select(F.pmod(F.xxhash64("counterparty"), F.lit(1024)).alias("bucket"), F.struct(
+        F.col("counterparty").alias("cp"), F.col("merchant_name").alias("name"), "mcc").alias("__merchant"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # over 1,024 rows at most
+    offsets = m.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("__merchant"))
+    return m.withColumn("place", place).join(offsets, "bucket").select(
+        (F.col("offset") + F.col("place") - 1).alias("__number"), "__merchant")
+
+
+def _with_merchant(rows: DataFrame, merchants: DataFrame | None, gambling: bool, draw: Column) -> DataFrame:
+    """Add __merchant (cp, name, mcc) to ``rows``: the one that ``draw`` picks, null where it is null."""
+    found = None
+    if merchants is not None:
+        found = merchants.filter((F.col("category") == "gambling") if gambling else (F.col("category") != "gambling"))
+    if found is None or found.isEmpty():
+        found = rows.sparkSession.createDataFrame(DEFAULT_GAMBLING if gambling else DEFAULT_MERCHANTS,
+                                                  "counterparty string, merchant_name string, mcc string")
+    numbered = broadcast_if_small(_numbered_merchants(found))
+    return rows.withColumn("__number", F.pmod(draw, F.lit(found.count()))).join(numbered, "__number", "left").drop("__number")
 
 
 SPEND_SEQ0 = 1000
@@ -248,9 +280,9 @@ def synth_spending(personas: DataFrame, income: DataFrame, seed: int = 7, mercha
     refunds = x.filter(F.col("kind") == "refund").withColumn(
         "value", F.greatest((F.col("income_total") * 0.004).cast(MONEY), F.lit(0.01).cast(MONEY)))
     y = debits.unionByName(refunds)
-    m = _merchant_array(merchants, gambling=False)
-    pick_m = F.element_at(m, (F.pmod(draw_u32(seed, u, "m", i), F.size(m)) + 1).cast("int"))
     card = F.col("kind").isin("pos", "big", "refund")
+    y = _with_merchant(y, merchants, False, F.when(card, draw_u32(seed, u, "m", i)))
+    pick_m = F.col("__merchant")
     bills = F.array(*[F.lit(n) for _, n in BILLS])
     src = F.when(F.col("kind") == "big", "pos").otherwise(F.col("kind"))
     return y.select(
@@ -277,11 +309,12 @@ SCENARIO_ROWS = [("suspicious", 0, "inflow"), ("suspicious", 1, "follow"), ("sus
 
 
 def inject_risk(ledger: DataFrame, seed: int = 7, rates: dict | None = None, merchants: DataFrame | None = None,
-                start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS, min_income: float = 100.0) -> DataFrame:
+                start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS, min_income: float = 0.90) -> DataFrame:
     """The ledger rows (once per key) plus labelled risk scenarios per user.
 
     Scenario sizes scale with the user's income (sum of is_income amounts) so
-    added debits stay under 10% of it; users with no income get none. A
+    added debits stay under 10% of it; users whose 10% cannot hold a penny for
+    each of them (income below ``min_income``) get none. A
     suspicious inflow sits at the start of the user's quiet week with 2-3
     follow-up debits 24-120 h later; a loop pairs a transfer in with one out
     1-48 h later of 97-100% of its size. Added keys start above the user's
@@ -315,7 +348,7 @@ def inject_risk(ledger: DataFrame, seed: int = 7, rates: dict | None = None, mer
     amount = (F.when(F.col("kind") == "inflow", susp)
               .when(F.col("kind") == "follow", -(susp / 3).cast(MONEY))
               .when(F.col("kind") == "loop_in", loop)
-              .when(F.col("kind") == "loop_out", -(loop * (F.lit(0.97) + uniform(seed, u, "lp") * 0.03)).cast(MONEY))
+              .when(F.col("kind") == "loop_out", -F.when(loop < 1, loop).otherwise((loop * (F.lit(0.97) + uniform(seed, u, "lp") * 0.03)).cast(MONEY)))
               .when(F.col("kind") == "bet", -(inc * 0.005).cast(MONEY))
               .when(F.col("kind") == "fee", -F.least((inc * 0.001).cast(MONEY), F.lit(25).cast(MONEY)))
               .when(F.col("kind") == "bounced", -F.least((inc * 0.001).cast(MONEY), F.lit(25).cast(MONEY)))
@@ -330,8 +363,8 @@ def inject_risk(ledger: DataFrame, seed: int = 7, rates: dict | None = None, mer
     src = (F.when(F.col("kind") == "inflow", F.when(susp_flag == "fraud_like", "fraud_like").otherwise("p2p"))
            .when(F.col("kind") == "follow", follow_src).when(F.col("kind").isin("loop_in", "loop_out", "gift"), "p2p")
            .when(F.col("kind") == "bet", "pos").otherwise("dd"))
-    g = _merchant_array(merchants, gambling=True)
-    gm = F.element_at(g, (F.pmod(draw_u32(seed, u, "gm"), F.size(g)) + 1).cast("int"))
+    x = _with_merchant(x, merchants, True, F.when(F.col("kind") == "bet", draw_u32(seed, u, "gm")))
+    gm = F.col("__merchant")
     added = x.select("user_id", (F.col("max_seq") + 1 + F.col("slot")).cast("long").alias("txn_seq"),
                      F.timestamp_micros(F.least(t.cast("long"), F.lit(hi_us - 1))).alias("timestamp"),
                      amount.alias("amount"), flag.alias("risk_flag"), src.alias("source_type"),
@@ -367,6 +400,11 @@ def noise_descriptions(ledger: DataFrame, aliases: DataFrame, seed: int = 7, max
     least 6 characters, sometimes without spaces), a rail word before or
     after, and a reference code from the row's key, all upper case.
     """
+    return with_noisy_text(ledger, aliases, seed, max_len).select("user_id", "txn_seq", "description_raw_new")
+
+
+def with_noisy_text(ledger: DataFrame, aliases: DataFrame, seed: int = 7, max_len: int = 64) -> DataFrame:
+    """``ledger`` with the text of :func:`noise_descriptions` as column description_raw_new."""
     x = ledger.withColumn("__norm", no_space_upper("description_cleaned"))
     x = longest_contained(x, "__norm", payer_spellings(aliases), "root", ["spellings"], "__payer")
     u, s = F.col("user_id"), F.col("txn_seq")
@@ -386,7 +424,7 @@ def noise_descriptions(ledger: DataFrame, aliases: DataFrame, seed: int = 7, max
     ref = F.format_string("REF:%06d", F.pmod(draw_u32(seed, u, s, "ref") + s * 7919, F.lit(1_000_000)))
     text = F.when(F.pmod(draw_u32(seed, u, s, "order"), F.lit(2)) == 0, F.concat_ws(" ", rail, body, ref)) \
         .otherwise(F.concat_ws(" ", body, rail, ref))
-    return x.select("user_id", "txn_seq", F.substring(F.upper(text), 1, max_len).alias("description_raw_new"))
+    return x.select(*ledger.columns, F.substring(F.upper(text), 1, max_len).alias("description_raw_new"))
 
 
 # --- whole ledger ----------------------------------------------------------
@@ -421,8 +459,7 @@ def synth_ledger(personas: DataFrame, aliases: DataFrame, merchants: DataFrame,
     other = F.element_at(_lit_array(names), (F.pmod(draw_u32(seed, u, F.col("txn_seq"), "other"), F.lit(len(names))) + 1).cast("int"))
     full = full.withColumn("description_cleaned",
                            _clean_text(F.col("kind"), F.when(F.col("is_income"), payer).otherwise(other), F.col("counterparty")))
-    raw = noise_descriptions(full, aliases, seed)
-    out = full.join(raw, ["user_id", "txn_seq"])
+    out = with_noisy_text(full, aliases, seed)
     return out.select("user_id", "txn_seq", "timestamp", F.lit(True).alias("had_zone"), "amount", "transaction_type",
                       "currency", F.col("description_raw_new").alias("description_raw"), "description_cleaned",
                       "merchant_name", "mcc", "is_income", "risk_flag", "source_type")

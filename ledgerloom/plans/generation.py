@@ -7,6 +7,7 @@ restart only calls requests that still have no usable answer.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from .export import write_identity_table
 PERSONA_COLUMNS = ["user_id", "full_name", "age", "gender", "location", "ethnicity", "occupations",
                    "persona_summary", "income_streams", "expense_behavior", "notable_events",
                    "income_estimation_challenges"]
+REQUEST = ["request_id", "cache_key"]
 RESPONSE_COLUMNS = ["request_id", "cache_key", "content", "error", "created_at", "prompt_tokens", "completion_tokens"]
 
 
@@ -51,33 +53,49 @@ def complete_and_store(spark: SparkSession, reqs: DataFrame, store: str, client_
                        ttl_s: int = 3600, **call_opts) -> DataFrame:
     """Answer requests through the response store.
 
-    Requests whose cache key has a fresh usable answer are served from the
-    store; the rest are sent to the model once per distinct key, and the new
-    answers are appended to the store before anything reads them. Returns
-    the store's answers for these requests (keyed by this run's request ids).
+    A request that the store has already answered keeps its answer, however old,
+    so a restarted run calls only what is pending. Others are served from an
+    answer with the same cache key of the last ``ttl_s`` seconds, and what is
+    left is sent to the model once per distinct key. New answers are appended
+    to the store before anything reads them. Which answer serves which request
+    is kept beside it, in ``<store>_served``. Returns the store's answers for
+    these requests, or this attempt's failures.
     """
+    as_of = dt.datetime.now(dt.timezone.utc)
     keyed = rq.request_keys(reqs)
+    wanted = keyed.select("request_id", "cache_key")
+    links = f"{store}_served"
     existing = _read_store(spark, store)
-    if existing is not None:
-        import datetime as dt
-        as_of = dt.datetime.now(dt.timezone.utc)
-        misses = inference.cache_misses(keyed, existing, as_of, ttl_s)
-    else:
-        misses = keyed.join(keyed.groupBy("cache_key").agg(F.min("request_id").alias("request_id"))
-                            .select("request_id"), "request_id", "left_semi")
+    if existing is None:
+        existing = spark.createDataFrame([], inference.RESPONSE_SCHEMA)
+    pending = keyed.join(_answered(existing, _read_store(spark, links)), REQUEST, "left_anti")
+    misses = inference.cache_misses(pending, existing, as_of, ttl_s)
     answers = inference.model_completion(misses, client_factory, **call_opts)
     answers.select(*RESPONSE_COLUMNS).write.mode("append").parquet(store)
+
     stored = spark.read.parquet(store)
-    served = (stored.filter(inference.usable_answer()).groupBy("cache_key")
-              .agg(F.max(F.struct("created_at", "content", "prompt_tokens", "completion_tokens")).alias("m")))
-    ok = keyed.select("request_id", "cache_key").join(served, "cache_key").select(
-        "request_id", "cache_key", "m.content", F.lit(None).cast("string").alias("error"), "m.created_at",
-        "m.prompt_tokens", "m.completion_tokens")
-    failed = (keyed.select("request_id", "cache_key").join(served.select("cache_key"), "cache_key", "left_anti")
-              .join(stored.drop("request_id"), "cache_key"))
+    fresh = stored.filter(inference.usable_answer() & (F.col("created_at") >= F.lit(as_of - dt.timedelta(seconds=ttl_s))))
+    (wanted.join(_answered(stored, _read_store(spark, links)), REQUEST, "left_anti")
+     .join(fresh.groupBy("cache_key").agg(F.max("created_at").alias("created_at")), "cache_key")
+     .select(*REQUEST, "created_at").write.mode("append").parquet(links))
+
+    answered = _answered(stored, spark.read.parquet(links))
+    contents = (stored.filter(inference.usable_answer()).groupBy("cache_key", "created_at")
+                .agg(F.max(F.struct("content", "prompt_tokens", "completion_tokens")).alias("m")))
+    ok = (wanted.join(answered, REQUEST).join(contents, ["cache_key", "created_at"])
+          .select("request_id", "cache_key", "m.content", F.lit(None).cast("string").alias("error"), "created_at",
+                  "m.prompt_tokens", "m.completion_tokens"))
+    failed = (wanted.join(answered, REQUEST, "left_anti")
+              .join(stored.filter(F.col("created_at") >= F.lit(as_of)).drop("request_id"), "cache_key"))
     return ok.unionByName(failed.select(*RESPONSE_COLUMNS))
 
 
+def _answered(store: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Per request with a usable answer, its own or one that served it: request_id, cache_key and the newest created_at."""
+    own = store.filter(inference.usable_answer()).select(*REQUEST, "created_at")
+    return (own if links is None else own.unionByName(links)).groupBy(*REQUEST).agg(F.max("created_at").alias("created_at"))
+
+
 def _read_store(spark: SparkSession, store: str) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(store)
@@ -111,14 +129,21 @@ def ingest_persona_responses(spark: SparkSession, requests: DataFrame, responses
 def ingest_transaction_responses(spark: SparkSession, requests: DataFrame, responses: DataFrame,
                                  ledger_dir: str, out_dir: str) -> dict:
     """Transaction ingest: appends typed rows to the ledger table at
-    ``ledger_dir`` (rows carry their request_id; a request already in the
-    table is not appended again), and writes ``rejected`` answers and
-    ``unanswered`` requests. Returns the ledger and both reports read back."""
-    rows = conform_transactions(explode_transactions(requests, responses))
+    ``ledger_dir`` and writes ``rejected`` answers and ``unanswered`` requests.
+
+    Stored rows carry their request_id and answered_at. A request is appended
+    again only with a newer answer, whose rows then stand for the older ones:
+    the ledger returned has each request's newest rows (see
+    :func:`current_ledger`). Returns it and both reports read back.
+    """
+    rows = conform_transactions(explode_transactions(requests, responses)).withColumn(
+        "answered_at", F.coalesce("created_at", F.timestamp_seconds(F.lit(0)))).drop("created_at")
     existing = _read_store(spark, ledger_dir)
     if existing is not None:
-        rows = rows.join(existing.select("request_id").distinct(), "request_id", "left_anti")
-    rows.drop("created_at").write.mode("append").parquet(ledger_dir)
+        known = existing.groupBy("request_id").agg(F.max("answered_at").alias("__known"))
+        rows = rows.join(known, "request_id", "left").filter(
+            F.col("__known").isNull() | (F.col("answered_at") > F.col("__known"))).drop("__known")
+    rows.write.mode("append").parquet(ledger_dir)
     reqs = requests.filter(F.col("stage") == "transactions")
     st = with_status(responses.join(reqs.select("request_id"), "request_id", "left_semi"))
     st.filter(F.col("status") != "ok").select("request_id", "created_at", "status", "content", "error") \
@@ -126,20 +151,28 @@ def ingest_transaction_responses(spark: SparkSession, requests: DataFrame, respo
     chosen = chosen_responses(responses.join(reqs.select("request_id"), "request_id", "left_semi"))
     reqs.join(chosen.select("request_id"), "request_id", "left_anti").select("request_id", "run_id", "user_id") \
         .write.mode("overwrite").parquet(f"{out_dir}/unanswered")
-    return {"ledger": spark.read.parquet(ledger_dir), "rejected": spark.read.parquet(f"{out_dir}/rejected"),
+    return {"ledger": current_ledger(spark.read.parquet(ledger_dir)), "rejected": spark.read.parquet(f"{out_dir}/rejected"),
             "unanswered": spark.read.parquet(f"{out_dir}/unanswered")}
 
 
+def current_ledger(stored: DataFrame) -> DataFrame:
+    """The rows of each request's newest answer in a table that :func:`ingest_transaction_responses` writes."""
+    newest = stored.groupBy("request_id").agg(F.max("answered_at").alias("answered_at"))
+    return stored.join(newest, ["request_id", "answered_at"], "left_semi").drop("answered_at")
+
+
 def persona_stage(spark: SparkSession, runs: DataFrame, client_factory: Callable[[], object], work: str,
                   **call_opts) -> DataFrame:
     """Plan batches, render prompts, answer through the store, ingest, and
-    write the persona table (one per run: ``personas/run_id=<id>``)."""
+    write the persona table (one per run: ``personas/run_id=<id>``). User ids
+    name their run (``user_<run>_00007``), so runs share no user or ledger key."""
     reqs = persona_requests(runs)
     reqs.write.mode("overwrite").parquet(f"{work}/persona_requests")
     reqs = spark.read.parquet(f"{work}/persona_requests")
     answers = complete_and_store(spark, reqs, f"{work}/responses", client_factory, **call_opts)
     personas = ingest_personas_frame(reqs, answers).join(reqs.select("request_id", "run_id"), "request_id")
-    personas = personas.select(*PERSONA_COLUMNS, "run_id")
+    of_run = F.concat(F.lit("user_"), F.col("run_id").cast("string"), F.lit("_"), F.expr("substring(user_id, 6)"))
+    personas = personas.withColumn("user_id", of_run).select(*PERSONA_COLUMNS, "run_id")
     personas.write.mode("overwrite").partitionBy("run_id").parquet(f"{work}/personas")
     # Runs without users write no file to take a schema from.
     return spark.read.schema(personas.schema).parquet(f"{work}/personas")

@@ -244,7 +244,7 @@ def union_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", F.col("position").cast("long").alias("position"), "user_id", "record")
     x = responses.explode_transactions(t.model_requests, t.model_responses).select(
         "request_id", F.col("txn_seq").alias("position"), "user_id", "record")
-    return responses.union_records(p, x, order_col="position")
+    return responses.union_records(p, x, order_by=("request_id", "position"))
 
 
 def conform_personas(spark: SparkSession, data_dir: str) -> DataFrame:

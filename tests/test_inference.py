@@ -76,3 +76,28 @@ def test_pending_requests(spark):
                                   ("b", "k", "[1", None, t, 1, 1)], inference.RESPONSE_SCHEMA)
     got = {r["request_id"]: (r["reason"], r["attempts"]) for r in inference.pending_requests(reqs, resp).collect()}
     assert got == {"a": ("only_failed", 2), "c": ("no_response", 0)}
+
+
+def test_restart_calls_only_pending_requests(spark, tmp_dir):
+    store = os.path.join(tmp_dir, "store")
+    run = _requests(spark, [("a", "p1"), ("b", "p1"), ("c", "fail")])
+    generation.complete_and_store(spark, run, store, EchoClient, backoff_s=0)
+    # With a lifetime of nothing, every stored answer has expired for other requests.
+    again = generation.complete_and_store(spark, run, store, EchoClient, ttl_s=0, backoff_s=0).collect()
+    assert {r["request_id"]: r["error"] is None for r in again} == {"a": True, "b": True, "c": False}
+    assert [r["request_id"] for r in spark.read.parquet(store).collect()].count("c") == 2
+    other = generation.complete_and_store(spark, _requests(spark, [("d", "p1")]), store, EchoClient, ttl_s=0, backoff_s=0)
+    assert other.first()["created_at"] > max(r["created_at"] for r in again if r["error"] is None)
+
+
+def test_newer_answer_replaces_ledger_rows(spark, tmp_dir):
+    reqs, t = _requests(spark, [("a", "p")]), dt.datetime(2025, 1, 1)
+
+    def ingest(*answers):  # made-up model answers
+        rows = [("a", "k", text, None, t + dt.timedelta(hours=h), 1, 1) for h, text in answers]
+        out = generation.ingest_transaction_responses(spark, reqs, spark.createDataFrame(rows, inference.RESPONSE_SCHEMA),
+                                                      os.path.join(tmp_dir, "ledger"), os.path.join(tmp_dir, "reports"))
+        return sorted(str(r["amount"]) for r in out["ledger"].collect())
+    old, new = (0, '[{"amount": 1}, {"amount": 2}]'), (1, '[{"amount": 3}]')
+    assert ingest(old) == ingest(old) == ["1.00", "2.00"]
+    assert ingest(old, new) == ingest(old) == ["3.00"]

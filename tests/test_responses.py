@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import reference as R
 from compare import norm_value
+from ledgerloom.functions.values import to_money
 from ledgerloom.operators import responses as P
 from ledgerloom.plans import jobs
 
@@ -163,3 +164,15 @@ def test_batch_yield_matches_python_reference(spark, data_root, folder):
             want.append((q["request_id"], q["batch_no"], q["n"], n_ok, max(q["n"] - n_ok, 0), max(n_ok - q["n"], 0),
                          q["request_id"] not in ch))
     assert _counter(jobs.batch_yield(spark, d).collect()) == _counter(want)
+
+
+def test_typed_exponents_and_trailing_newlines_are_no_numbers(spark):
+    texts = ["12.5", "+3", "1e3", "12\n", "1.25E7", "-.5", "12,50"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_money("t").cast("double").alias("m"))
+    assert [r["m"] for r in rows.collect()] == [12.5, 3.0, None, None, 12_500_000.0, -0.5, None]
+
+
+def test_columns_come_in_first_seen_order(spark):
+    rows = spark.createDataFrame([("b", 0, {"z": "1"}), ("a", 1, {"y": "1"}), ("a", 0, {"x": "1"})],
+                                 "request_id string, position long, record map<string,string>")
+    assert P.union_records(rows, order_by=("request_id", "position")).columns[2:] == ["x", "y", "z"]

@@ -84,3 +84,32 @@ def test_noise_laws(spark, tables):
     assert out.count() == tables.ledger.count()
     assert out.filter((F.length("description_raw_new") == 0) | (F.length("description_raw_new") > 64) |
                       (F.col("description_raw_new") != F.upper("description_raw_new"))).count() == 0
+
+
+def test_monthly_income_follows_stated_deviation(spark):
+    people = synth.synth_personas(spark.range(40).select(F.format_string("user_%05d", "id").alias("user_id")), seed=3)
+    streams = F.col("income_streams").withField("average_monthly_income_gbp", F.lit(None).cast("decimal(18,2)")) \
+        .withField("monthly_income_std_dev_gbp", F.lit(None).cast("decimal(18,2)"))
+    people = people.withColumn("income_streams", streams)
+    months = synth.synth_income(people, seed=3).groupBy("user_id", F.month("timestamp")).agg(F.sum("amount").alias("m"))
+    ratio = (months.groupBy("user_id").agg(F.stddev_samp("m").alias("std"), F.count("*").alias("n")).join(people, "user_id")
+             .select("n", (F.col("std") / F.col("income_streams.monthly_income_standard_deviation_in_gbp")).alias("r")))
+    assert all(r["n"] == 6 and 0.93 < r["r"] < 1.07 for r in ratio.collect())
+
+
+def test_many_merchants_are_all_numbered(spark):
+    many = spark.range(10_001).select(F.concat(F.lit("SHOP"), "id").alias("counterparty"), F.lit("Shop").alias("merchant_name"),
+                                      F.lit("5411").alias("mcc"), F.lit("groceries").alias("category"))
+    rows = spark.range(10_001).select(F.col("id").alias("draw"))
+    picked = synth._with_merchant(rows, many, False, F.col("draw"))
+    assert picked.select("__merchant.cp").distinct().count() == 10_001
+
+
+def test_small_incomes_get_scenarios_within_budget(spark):
+    rows = [(f"user_{i:05d}", 0, f"{a:.2f}", True) for i, a in enumerate((0.5, 0.9, 1.25, 7, 20, 99))]
+    led = spark.createDataFrame(rows, "user_id string, txn_seq long, amount string, is_income boolean").withColumns(
+        {"amount": F.col("amount").cast("decimal(18,2)"), "timestamp": F.lit("2025-01-05").cast("timestamp"),
+         **{c: F.lit(None).cast("string") for c in ("risk_flag", "source_type", "merchant_name", "mcc")}})
+    spent = {r[0]: r[1] for r in synth.inject_risk(led, seed=2).filter("injected and amount < 0").groupBy("user_id")
+             .agg(-F.sum("amount")).collect()}
+    assert len(spent) == 5 and all(float(spent[u]) <= float(a) * 0.1 for u, _, a, _ in rows if u in spent)
