@@ -125,6 +125,20 @@ def test_repeated_passages(docs, none):
     assert passages.drop_repeated_passages(none).count() == 0
 
 
+def _cut(spark, *texts):
+    """What is left of each text."""
+    found = passages.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r["text"] for r in found.orderBy("doc_id").collect()]
+
+
+def test_repeated_passage_over_short_lines(spark):
+    words = LONG.split()
+    wrapped = ["\n".join(" ".join(words[i:i + width]) for i in range(0, 70, width)) for width in (9, 12)]
+    assert _cut(spark, wrapped[0], f"Before.\n\n{wrapped[1]}\nAfter.", f"{LONG} on", f"Own words.\n{wrapped[0]}\n{wrapped[1]}") == [
+        wrapped[0], "Before.\n\nAfter.", " on", "Own words."]
+    assert _cut(spark, f"{wrapped[0]}\nBetween.\n{wrapped[1]}") == [f"{wrapped[0]}\nBetween."]
+
+
 def test_language_of_held_out_texts(spark, data_root, none):
     rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = language_id.predict_corpus(rows).join(rows, "doc_id").where("held_out and lang is not null").collect()
