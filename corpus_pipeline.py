@@ -17,7 +17,10 @@ from ledgerloom.llm.storage import saved
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a recognisable language; those without any letter go."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    languages = language_id.learn_languages(docs)
+    if not languages:  # nothing is labelled, so no text can be told from another
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, languages)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerloom.llm import (bpe, chat, exact_dedup, html_text, language_id, licenses, nearest, packing, passages,
                             simhash)
 from ledgerloom.llm.components import connected_components
@@ -149,6 +150,12 @@ def test_language_of_held_out_texts(spark, data_root, none):
     assert language_id.predict_corpus(none).count() == 0
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark):
+    rows = [(1, "The cat", None), (2, "12 !", None), (3, None, None), (4, "日本", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_nearest_equal_brute_force(spark):
     points = np.random.default_rng(1).standard_normal((400, 16))
     points[50:60] = points[0]
