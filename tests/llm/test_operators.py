@@ -140,6 +140,20 @@ def test_repeated_passage_over_short_lines(spark):
     assert _cut(spark, f"{wrapped[0]}\nBetween.\n{wrapped[1]}") == [f"{wrapped[0]}\nBetween."]
 
 
+def test_near_copies_of_short_paragraphs(spark):
+    texts, left = [], []
+    for size in (50, 55, 60, 70, 90):
+        for place in (1, size // 4, size // 2, size - 2):
+            words = [f"w{size}x{place}x{i}" for i in range(size)]
+            for changed in ([*words[:place], "new", *words[place + 1:]], [*words[:place], "new", *words[place:]],
+                            [*words[:place], *words[place + 1:]]):
+                if len(changed) >= 50:
+                    texts += [" ".join(words)] if " ".join(words) not in texts else []
+                    texts.append(" ".join(changed))
+            left += [" ".join(words)]
+    assert [t for t in _cut(spark, *texts) if t] == left
+
+
 def test_language_of_held_out_texts(spark, data_root, none):
     rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = language_id.predict_corpus(rows).join(rows, "doc_id").where("held_out and lang is not null").collect()
