@@ -33,29 +33,38 @@ TEXTS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th caption blockquote pre figcaptio
 # What an element closes when it begins: an open element of the same kind whose end tag was left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
-# Elements, and words in class, id or role, that hold something other than the article.
+# Elements, and names in class, id or role, that hold something other than the article.
 OTHER_TAGS = set("head title nav footer aside form menu dialog button select fieldset".split())
 OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar "
                   "navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments reply replies disqus "
                   "cookie cookies consent notice alert popup modal newsletter subscribe signup related share sharing "
-                  "social widget toolbar pagination pager search login complementary contentinfo".split())
+                  "social widget toolbar pagination pager search login complementary contentinfo "
+                  "ad-slot ad-banner ad-container ad-unit site-nav main-nav main-menu nav-menu site-footer page-footer "
+                  "comment-list comments-area comments-section comment-form related-posts related-articles cookie-banner "
+                  "cookie-notice cookie-consent social-share share-buttons newsletter-signup search-form".split())
 
 
 class Node:
-    """A block element: its tag, its path of tags from the root, and its texts and blocks in order."""
+    """A block element: its tag, its path of tags from the root, and its texts and blocks in order.
 
-    __slots__ = ("children", "other", "path", "tag")
+    ``mark`` is its path and what names it as something other than the article, if anything does.
+    """
+
+    __slots__ = ("children", "mark", "other", "path", "tag")
 
-    def __init__(self, tag: str, path: str, other: bool):
-        self.tag, self.path, self.other, self.children = tag, path, other, []
+    def __init__(self, tag: str, path: str, mark: str, other: bool):
+        self.tag, self.path, self.mark, self.other, self.children = tag, path, mark, other, []
 
     def blocks(self) -> Iterator[Node]:
         return (c for c in self.children if isinstance(c, Node))
 
 
-def parse(page: str) -> Node:
-    """The tree of a page's block elements. Inline elements, comments, scripts and styles are left out."""
-    root = Node("", "", False)
+def parse(page: str, kept: frozenset[str] = frozenset()) -> Node:
+    """The tree of a page's block elements. Inline elements, comments, scripts and styles are left out.
+
+    Elements with a mark in ``kept`` belong to the article whatever they are called.
+    """
+    root = Node("", "", "", False)
     stack, at, text = [root], 0, []
 
     def flush() -> None:
@@ -83,11 +92,13 @@ def parse(page: str) -> Node:
             stack.pop()
         if tag == "hr":
             continue
-        words = {w for found in NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        page_header = tag == "header" and not any(n.tag in ("article", "main") for n in stack)
-        other = stack[-1].other or tag in OTHER_TAGS or page_header or not OTHER_NAMES.isdisjoint(words)
+        names = OTHER_NAMES & {w for found in NAMES.findall(token[4]) for w in "".join(found).lower().split()}
+        if tag in OTHER_TAGS or tag == "header" and not any(n.tag in ("article", "main") for n in stack):
+            names.add(tag)
+        path = f"{stack[-1].path}/{tag}"
         # A page as a whole is never something else, whatever its body is called.
-        node = Node(tag, f"{stack[-1].path}/{tag}", other and tag not in ("html", "body"))
+        mark = " ".join([path, *sorted(names)]) if names and tag not in ("html", "body") else ""
+        node = Node(tag, path, mark, tag not in ("html", "body") and (stack[-1].other or bool(mark) and mark not in kept))
         stack[-1].children.append(node)
         stack.append(node)
     # A "<" without its ">" begins a tag that was cut off.
@@ -119,14 +130,33 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return best[-1][-1][0] + 1, pairs
 
 
-def induce(pages: list[str], constant: float = 0.8) -> tuple[str, list[str]]:
-    """The wrapper of a host's pages: the path of its content element and the template's own texts in there."""
-    trees, seen = [], set()
-    for tree in map(parse, pages):
+def _main_marks(trees: list[Node], fixed: set[str]) -> frozenset[str]:
+    """The marks of elements that hold most of the varying text, so that their names mislead."""
+    held = Counter()
+
+    def add(node: Node, marks: frozenset[str]) -> None:
+        if node.tag != "head":
+            marks |= {node.mark}
+            size = sum(len(c) for c in node.children if isinstance(c, str) and c not in fixed)
+            held.update(dict.fromkeys(marks, size))
+            for child in node.blocks():
+                add(child, marks)
+
+    for tree in trees:
+        add(tree, frozenset([""]))
+    return frozenset(m for m, size in held.items() if m and 2 * size > held[""])
+
+
+def induce(pages: list[str], constant: float = 0.8) -> tuple[str, list[str], list[str]]:
+    """The wrapper of a host's pages: its content element's path, the template's own texts and the marks to overlook."""
+    trees, sources, seen = [], [], set()
+    for page in pages:
+        tree = parse(page)
         texts = {c for node in _walk(tree) for c in node.children if isinstance(c, str)}
         # A page that mostly repeats others tells nothing about the template.
         if not trees or 2 * sum(map(len, texts & seen)) < sum(map(len, texts)):
             trees.append(tree)
+            sources.append(page)
         seen |= texts
     model = max(trees, key=lambda t: sum(1 for _ in _walk(t)))
     same, mass = Counter(), Counter()
@@ -134,7 +164,8 @@ def induce(pages: list[str], constant: float = 0.8) -> tuple[str, list[str]]:
         same.update({c for node, other in align(model, tree)[1] for c in other.children
                      if isinstance(c, str) and c in node.children})
     fixed = {t for t, n in same.items() if len(trees) >= 4 and n >= constant * len(trees)}
-    for tree in trees:
+    kept = _main_marks(trees, fixed)
+    for tree in (parse(page, kept) for page in sources):
         for node in _walk(tree):
             if not node.other:
                 size = sum(len(c) for c in node.children if isinstance(c, str) and c not in fixed)
@@ -144,7 +175,7 @@ def induce(pages: list[str], constant: float = 0.8) -> tuple[str, list[str]]:
     while inside := [p for p in mass if p.rpartition("/")[0] == path and p.rpartition("/")[2] not in TEXTS
                      and mass[p] >= 0.6 * max(mass[path] if path else sum(mass[q] for q in mass if q.count("/") == 1), 1)]:
         path = max(inside, key=mass.__getitem__)
-    return path, sorted(fixed) if mass else []
+    return path, sorted(fixed) if mass else [], sorted(kept)
 
 
 def _walk(node: Node) -> Iterator[Node]:
@@ -153,9 +184,9 @@ def _walk(node: Node) -> Iterator[Node]:
         yield from _walk(child)
 
 
-def main_text(page: str | None, path: str, fixed: set[str]) -> str:
+def main_text(page: str | None, path: str, fixed: set[str], kept: frozenset[str] = frozenset()) -> str:
     """The blocks of the page's content element, one per line."""
-    tree = parse(page or "")
+    tree = parse(page or "", kept)
     found = [n for n in _walk(tree) if n.path == path and not n.other] or [tree]
 
     def texts(node: Node) -> Iterator[str]:
@@ -188,19 +219,20 @@ def extract_main_text(pages: DataFrame, pages_per_host: int = 20, max_broadcast_
         (F.xxhash64("html").bitwiseAND(0xFFFFF) / 0x100000) < F.col("share"))
 
     def wrapper(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        path, fixed = induce(sorted(set(sample["html"]))[:4 * pages_per_host])
-        return pd.DataFrame({"host": [key[0]], "path": [path], "fixed": [fixed]})
+        path, fixed, kept = induce(sorted(set(sample["html"]))[:4 * pages_per_host])
+        return pd.DataFrame({"host": [key[0]], "path": [path], "fixed": [fixed], "kept": [kept]})
 
     wrappers = saved(drawn.select("host", "html").groupBy("host")
-                     .applyInPandas(wrapper, "host string, path string, fixed array<string>"), "page-wrappers")
+                     .applyInPandas(wrapper, "host string, path string, fixed array<string>, kept array<string>"), "page-wrappers")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(page, path or "", set(() if fixed is None else fixed))
-                     for page, path, fixed in zip(batch["html"], batch["path"], batch["fixed"])]
+            texts = [main_text(page, path or "", set(() if fixed is None else fixed),
+                               frozenset(() if kept is None else kept))
+                     for page, path, fixed, kept in zip(batch["html"], batch["path"], batch["fixed"], batch["kept"])]
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
     return (rows.join(F.broadcast(wrappers) if small else wrappers, "host", "left")
-            .select(F.col("page_id").cast("string"), "url", "html", "path", "fixed")
+            .select(F.col("page_id").cast("string"), "url", "html", "path", "fixed", "kept")
             .mapInPandas(read, "page_id string, url string, text string, n_chars long")
             .withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType)))

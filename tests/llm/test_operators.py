@@ -194,6 +194,23 @@ def test_page_text(spark):
     assert found[7] == found[8] == ""
 
 
+def _page_texts(spark, pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def _sentence(page, part):
+    return " ".join(f"p{page}x{part}x{i}" for i in range(12))
+
+
+def test_page_text_in_elements_with_misleading_names(spark):
+    for opening, closing in (("<article class='no-sidebar comments-open'>", "</article>"), ("<form><div>", "</div></form>"),
+                             ("<div class=sidebar>", "</div>")):
+        pages = [f"<body><nav>Home</nav>{opening}<p>{_sentence(i, 0)}</p><p>{_sentence(i, 1)}</p>{closing}" for i in range(6)]
+        assert _page_texts(spark, pages) == [f"{_sentence(i, 0)}\n{_sentence(i, 1)}" for i in range(6)]
+
+
 def test_licences(docs, none):
     assert [(r["doc_id"], r["license_id"]) for r in licenses.find_licenses(docs).collect()] == [(9, "MIT")]
     assert licenses.find_licenses(none).count() == 0
