@@ -2,11 +2,10 @@
 
 Pages of one host come from one template. A few pages of each host are parsed
 to trees and aligned by simple tree matching. Aligned nodes whose text stays
-the same belong to the template; where it varies there is a slot. The element
-that holds most of the varying text is the host's content element. Each page is
-then read through its host's wrapper: the content element's blocks without
-those of the template and without elements that by name hold something else,
-such as menus or comments.
+the same belong to the template; where it varies there is a slot. Each page is
+then read through its host's wrapper: all its blocks without those of the
+template and without elements that by name hold something else, such as menus
+or comments.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 BLOCKS = set("html head body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td "
              "th caption blockquote pre figure figcaption header footer nav aside form fieldset address details summary "
              "menu dialog title hr".split())
-TEXTS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th caption blockquote pre figcaption summary".split())
 # What an element closes when it begins: an open element of the same kind whose end tag was left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
@@ -147,35 +145,22 @@ def _main_marks(trees: list[Node], fixed: set[str]) -> frozenset[str]:
     return frozenset(m for m, size in held.items() if m and 2 * size > held[""])
 
 
-def induce(pages: list[str], constant: float = 0.8) -> tuple[str, list[str], list[str]]:
-    """The wrapper of a host's pages: its content element's path, the template's own texts and the marks to overlook."""
-    trees, sources, seen = [], [], set()
-    for page in pages:
-        tree = parse(page)
+def induce(pages: list[str], constant: float = 0.8) -> tuple[list[str], list[str]]:
+    """The wrapper of a host's pages: the template's own texts and the marks to overlook."""
+    trees, seen = [], set()
+    for tree in map(parse, pages):
         texts = {c for node in _walk(tree) for c in node.children if isinstance(c, str)}
         # A page that mostly repeats others tells nothing about the template.
         if not trees or 2 * sum(map(len, texts & seen)) < sum(map(len, texts)):
             trees.append(tree)
-            sources.append(page)
         seen |= texts
     model = max(trees, key=lambda t: sum(1 for _ in _walk(t)))
-    same, mass = Counter(), Counter()
+    same = Counter()
     for tree in trees:
         same.update({c for node, other in align(model, tree)[1] for c in other.children
                      if isinstance(c, str) and c in node.children})
     fixed = {t for t, n in same.items() if len(trees) >= 4 and n >= constant * len(trees)}
-    kept = _main_marks(trees, fixed)
-    for tree in (parse(page, kept) for page in sources):
-        for node in _walk(tree):
-            if not node.other:
-                size = sum(len(c) for c in node.children if isinstance(c, str) and c not in fixed)
-                steps = node.path.split("/")
-                mass.update({"/".join(steps[:k]): size for k in range(2, len(steps) + 1)})
-    path = ""
-    while inside := [p for p in mass if p.rpartition("/")[0] == path and p.rpartition("/")[2] not in TEXTS
-                     and mass[p] >= 0.6 * max(mass[path] if path else sum(mass[q] for q in mass if q.count("/") == 1), 1)]:
-        path = max(inside, key=mass.__getitem__)
-    return path, sorted(fixed) if mass else [], sorted(kept)
+    return sorted(fixed), sorted(_main_marks(trees, fixed))
 
 
 def _walk(node: Node) -> Iterator[Node]:
@@ -184,11 +169,8 @@ def _walk(node: Node) -> Iterator[Node]:
         yield from _walk(child)
 
 
-def main_text(page: str | None, path: str, fixed: set[str], kept: frozenset[str] = frozenset()) -> str:
-    """The blocks of the page's content element, one per line."""
-    tree = parse(page or "", kept)
-    found = [n for n in _walk(tree) if n.path == path and not n.other] or [tree]
-
+def main_text(page: str | None, fixed: set[str], kept: frozenset[str] = frozenset()) -> str:
+    """The blocks of the page's article, one per line."""
     def texts(node: Node) -> Iterator[str]:
         for child in node.children:
             if isinstance(child, str):
@@ -196,7 +178,7 @@ def main_text(page: str | None, path: str, fixed: set[str], kept: frozenset[str]
             elif not child.other:
                 yield from texts(child)
 
-    blocks = [t for node in found for t in texts(node)]
+    blocks = list(texts(parse(page or "", kept)))
     return "\n".join([t for t in blocks if t not in fixed] or blocks)
 
 
@@ -219,20 +201,20 @@ def extract_main_text(pages: DataFrame, pages_per_host: int = 20, max_broadcast_
         (F.xxhash64("html").bitwiseAND(0xFFFFF) / 0x100000) < F.col("share"))
 
     def wrapper(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        path, fixed, kept = induce(sorted(set(sample["html"]))[:4 * pages_per_host])
-        return pd.DataFrame({"host": [key[0]], "path": [path], "fixed": [fixed], "kept": [kept]})
+        fixed, kept = induce(sorted(set(sample["html"]))[:4 * pages_per_host])
+        return pd.DataFrame({"host": [key[0]], "fixed": [fixed], "kept": [kept]})
 
     wrappers = saved(drawn.select("host", "html").groupBy("host")
-                     .applyInPandas(wrapper, "host string, path string, fixed array<string>, kept array<string>"), "page-wrappers")
+                     .applyInPandas(wrapper, "host string, fixed array<string>, kept array<string>"), "page-wrappers")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(page, path or "", set(() if fixed is None else fixed),
+            texts = [main_text(page, set(() if fixed is None else fixed),
                                frozenset(() if kept is None else kept))
-                     for page, path, fixed, kept in zip(batch["html"], batch["path"], batch["fixed"], batch["kept"])]
+                     for page, fixed, kept in zip(batch["html"], batch["fixed"], batch["kept"])]
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
     return (rows.join(F.broadcast(wrappers) if small else wrappers, "host", "left")
-            .select(F.col("page_id").cast("string"), "url", "html", "path", "fixed", "kept")
+            .select(F.col("page_id").cast("string"), "url", "html", "fixed", "kept")
             .mapInPandas(read, "page_id string, url string, text string, n_chars long")
             .withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType)))

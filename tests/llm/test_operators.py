@@ -211,6 +211,12 @@ def test_page_text_in_elements_with_misleading_names(spark):
         assert _page_texts(spark, pages) == [f"{_sentence(i, 0)}\n{_sentence(i, 1)}" for i in range(6)]
 
 
+def test_page_text_beside_the_largest_element(spark):
+    pages = [f"<body><article><h1>Title {i}</h1><p>Intro {i}</p><div><ul><li>{_sentence(i, 0)}<li>{_sentence(i, 1)}</ul></div></article>"
+             for i in range(6)]
+    assert _page_texts(spark, pages) == [f"Title {i}\nIntro {i}\n{_sentence(i, 0)}\n{_sentence(i, 1)}" for i in range(6)]
+
+
 def test_licences(docs, none):
     assert [(r["doc_id"], r["license_id"]) for r in licenses.find_licenses(docs).collect()] == [(9, "MIT")]
     assert licenses.find_licenses(none).count() == 0
