@@ -194,7 +194,9 @@ def extract_main_text(pages: DataFrame, pages_per_host: int = 20, max_broadcast_
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    shares = rows.where("html is not null").groupBy("host").count().select(
+    # Copies of a page count once, so that enough different ones are drawn.
+    different = rows.where("html is not null").select("host", F.xxhash64("html").alias("page")).distinct()
+    shares = different.groupBy("host").count().select(
         "host", (F.lit(pages_per_host) / F.col("count")).alias("share"))
     small = shares.count() <= max_broadcast_hosts
     drawn = rows.join(F.broadcast(shares) if small else shares, "host").where(
@@ -204,7 +206,7 @@ def extract_main_text(pages: DataFrame, pages_per_host: int = 20, max_broadcast_
         fixed, kept = induce(sorted(set(sample["html"]))[:4 * pages_per_host])
         return pd.DataFrame({"host": [key[0]], "fixed": [fixed], "kept": [kept]})
 
-    wrappers = saved(drawn.select("host", "html").groupBy("host")
+    wrappers = saved(drawn.select("host", "html").distinct().groupBy("host")
                      .applyInPandas(wrapper, "host string, fixed array<string>, kept array<string>"), "page-wrappers")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

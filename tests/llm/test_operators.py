@@ -217,6 +217,11 @@ def test_page_text_beside_the_largest_element(spark):
     assert _page_texts(spark, pages) == [f"Title {i}\nIntro {i}\n{_sentence(i, 0)}\n{_sentence(i, 1)}" for i in range(6)]
 
 
+def test_page_text_of_a_host_with_many_copies(spark):
+    pages = [f"<body><div>Read our other pages too</div><p>{_sentence(i, 0)}</p>" for i in range(30)]
+    assert set(_page_texts(spark, pages * 100)) == {_sentence(i, 0) for i in range(30)}
+
+
 def test_licences(docs, none):
     assert [(r["doc_id"], r["license_id"]) for r in licenses.find_licenses(docs).collect()] == [(9, "MIT")]
     assert licenses.find_licenses(none).count() == 0
