@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import bpe, exact_dedup, html_text, language_id, licenses, nearest, packing, passages, simhash
+from ledgerloom.llm import (bpe, exact_dedup, fill_middle, html_text, language_id, licenses, nearest, packing, passages,
+                            sharding, simhash)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -54,3 +55,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(_read(spark, data_dir, "pages"))
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document among eight, its place there, and its shard among nine."""
+    return sharding.shard_places(_read(spark, data_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, as checksums, with a proof that the text can be rebuilt."""
+    return fill_middle.digests(_read(spark, data_dir, "documents"))
