@@ -23,10 +23,14 @@ from ledgerloom.llm.storage import saved
 
 WORD = "[A-Za-zÀ-ÿ]+"
 GROUPS = 32   # letter groups: code points that agree in their low five bits, such as a and A
+# The place of each group in the trie: letters that vary most from word to word come first, so that few levels divide well.
+ORDER = np.argsort([*(ord(c) % GROUPS for c in "eianrtoslucdmpghbvfkywzxjq"), 0, 27, 28, 29, 30, 31])
 HEAD = 5      # the groups are counted in the whole word, then in its first five letters alone
 LEVELS = 2 * GROUPS
+PART = 10_000  # words compared with a leaf at once
+EDGE = 20     # letters compared at once; longer words are compared one by one
 STEP = 8      # levels counted by one job
-LEAF = 16     # subtrees of so few words are compared at once
+LEAF = 64     # subtrees of so few words are compared word by word
 MOST = 200    # higher counts are stored as this one, which only adds candidates
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,12 +45,25 @@ def word_counts(docs: DataFrame, min_letters: int = 7, min_count: int = 2) -> Da
 
 def letter_counts(words: list[str]) -> np.ndarray:
     """One row of ``LEVELS`` counts per word: each letter group in the whole word, then in its head."""
-    made = []
-    for parts in (words, [w[:HEAD] for w in words]):
-        letters = np.frombuffer("".join(parts).encode("utf-32-le"), "<u4") % GROUPS
-        owner = np.repeat(np.arange(len(parts)), [len(w) for w in parts])
-        made.append(np.bincount(owner * GROUPS + letters, minlength=len(parts) * GROUPS).reshape(-1, GROUPS))
-    return np.minimum(np.hstack(made), MOST).astype(np.int16)
+    return np.hstack([_group_counts(words), _group_counts([w[:HEAD] for w in words])])
+
+
+def _group_counts(words: list[str]) -> np.ndarray:
+    letters = ORDER[np.frombuffer("".join(words).encode("utf-32-le"), "<u4") % GROUPS]
+    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    counts = np.bincount(owner * GROUPS + letters, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+    return np.minimum(counts, MOST).astype(np.int16)
+
+
+def _marks(counts: np.ndarray) -> np.ndarray:
+    """Letter counts as bits, of which two words differ in as many as their counts do. Counts above two look alike."""
+    bits = np.hstack([counts > 0, counts > 1])
+    return np.packbits(bits, axis=1).view(np.uint64).ravel()
+
+
+def letter_marks(words: list[str]) -> tuple[np.ndarray, ...]:
+    """The marks of each word's letters, of its first and of its last few letters."""
+    return tuple(_marks(_group_counts(part)) for part in (words, [w[:HEAD] for w in words], [w[-HEAD:] for w in words]))
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -61,48 +78,86 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[same:] == b[same + 1:]
 
 
-def subtrees_within_budget(counts: bytes, split: set[bytes]) -> list[bytes]:
-    """The unsplit subtrees that can hold words one edit away from a word with these letter counts."""
-    found, open_ = [], [(b"", 1, 1)]
+def _spend(apart: np.ndarray, surplus: np.ndarray, deficit: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words whose budget allows a letter count that is ``apart`` from theirs, and what is left of it."""
+    surplus, deficit = surplus - np.maximum(apart, 0), deficit + np.minimum(apart, 0)
+    on = np.flatnonzero((surplus >= 0) & (deficit >= 0))
+    return on, surplus[on], deficit[on]
+
+
+def subtrees_within_budget(words: np.ndarray, split: set[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """The unsplit subtrees, each with the words (rows of letter counts) that may have others one edit away there."""
+    full = np.ones(len(words), dtype=np.int16)
+    open_ = [(b"", np.arange(len(words)), full, full)]
     while open_:
-        node, surplus, deficit = open_.pop()
-        if len(node) == GROUPS:  # the head is compared with a budget of its own
-            surplus = deficit = 1
-        count = counts[len(node)]
-        for there, more, less in ((count, surplus, deficit), (count + 1, surplus - 1, deficit), (count - 1, surplus, deficit - 1)):
-            if more >= 0 and less >= 0 and there >= 0:
-                child = node + bytes([there])
-                (open_ if child in split else found).append((child, more, less))
-    return [child for child, *_ in found]
+        node, who, surplus, deficit = open_.pop()
+        if len(node) == GROUPS:  # the heads are compared with a budget of their own
+            surplus = deficit = full[:len(who)]
+        own = words[who, len(node)]
+        for count in range(max(int(own.min()) - 1, 0), int(own.max()) + 2):
+            on, more, less = _spend(count - own, surplus, deficit)
+            if len(on):
+                child = node + bytes([count])
+                if child in split:
+                    open_.append((child, who[on], more, less))
+                else:
+                    yield child, who[on]
 
 
-def close_counts(entries: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For entries of a subtree (letter counts in sorted order), the words whose counts are within the budget.
+def words_within_budget(stored: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The leaves of a subtree (``stored``, letter counts in sorted order) as first and end, each with its possible words.
 
     A depth-first search that takes all words down the trie together; each keeps its own budget.
     """
     full = np.ones(len(words), dtype=np.int16)
-    open_ = [(0, len(entries), 0, np.arange(len(words)), full, full)]
+    open_ = [(0, len(stored), 0, np.arange(len(words)), full, full)]
     while open_:
         low, high, level, who, surplus, deficit = open_.pop()
-        if level == GROUPS:
-            surplus = deficit = full[:len(who)]
         if high - low <= LEAF or level == LEVELS:
-            end = GROUPS if level < GROUPS else LEVELS
-            left = words[who, level:end]
-            for entry in range(low, high):
-                apart = entries[entry, level:end] - left
-                near = (np.maximum(apart, 0).sum(1) <= surplus) & (np.maximum(-apart, 0).sum(1) <= deficit)
-                yield entry, who[near]
+            yield low, high, who
             continue
-        column, own = entries[low:high, level], words[who, level]
+        if level == GROUPS:
+            surplus = deficit = full[:len(who)]
+        column, own = stored[low:high, level], words[who, level]
         starts = np.flatnonzero(np.diff(column, prepend=-1))
         for start, end in zip(starts, [*starts[1:], high - low]):
-            apart = column[start] - own
-            more, less = surplus - np.maximum(apart, 0), deficit - np.maximum(-apart, 0)
-            on = (more >= 0) & (less >= 0)
-            if on.any():
-                open_.append((low + int(start), low + int(end), level + 1, who[on], more[on], less[on]))
+            on, more, less = _spend(column[start] - own, surplus, deficit)
+            if len(on):
+                open_.append((low + int(start), low + int(end), level + 1, who[on], more, less))
+
+
+def _letters(words: list[str]) -> np.ndarray:
+    """The first ``EDGE`` letters of each word, one row per word."""
+    return np.array([w[:EDGE] for w in words], dtype=f"U{EDGE}").view(np.uint32).reshape(len(words), EDGE)
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many letters the rows of ``a`` and ``b`` have in common from the start."""
+    return np.logical_and.accumulate(a == b, axis=1).sum(axis=1)
+
+
+def near_pairs(names: list[str], stored: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All pairs of a word (its place in ``names``) and a stored one (a place listed in ``stored``) one edit away.
+
+    Words one edit apart are equal before and after the edit, which is checked for many pairs together.
+    """
+    counts, marks = letter_counts(names), letter_marks(names)
+    starts, ends, size = _letters(names), _letters([w[::-1] for w in names]), np.array([len(w) for w in names])
+    stored = stored[np.lexsort(counts[stored].T[::-1])]
+    for low, high, who in words_within_budget(counts[stored], counts):
+        for first in range(0, len(who), PART):
+            some, entries = who[first:first + PART], stored[low:high]
+            close = np.ones((len(entries), len(some)), dtype=bool)
+            for part in marks:
+                close &= np.bitwise_count(part[entries][:, None] ^ part[some]) <= 2
+            entry, word = np.nonzero(close)
+            entry, word = entries[entry], some[word]
+            before, after = _common(starts[entry], starts[word]), _common(ends[entry], ends[word])
+            longer = np.maximum(size[entry], size[word])
+            possible = (before + after >= longer - 1) | (longer > EDGE)
+            for there, k in zip(entry[possible].tolist(), word[possible].tolist()):
+                if one_edit_apart(names[k], names[there]):
+                    yield k, there
 
 
 def _split_nodes(counted: DataFrame, most_words: int) -> set[bytes]:
@@ -142,29 +197,20 @@ def near_words(words: DataFrame, most_words: int = 50_000) -> DataFrame:
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, at, stored = [], [], []
-            for k, counts in enumerate(batch.column("counts").to_pylist()):
-                reached = subtrees_within_budget(counts, split)
-                nodes += reached
-                at += [k] * len(reached)
-                stored += [counts.startswith(node) for node in reached]
-            taken = batch.select(["word", "n"]).take(pa.array(at, pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), *taken.columns, pa.array(stored, pa.bool_())],
-                                             ["node", "word", "n", "stored"])
+            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).reshape(-1, LEVELS)
+            for node, who in subtrees_within_budget(counts.astype(np.int16), split):
+                at_home = (counts[who, :len(node)] == np.frombuffer(node, np.uint8)).all(1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(node), len(who)), *batch.select(["word", "n"]).take(pa.array(who)).columns, pa.array(at_home)],
+                    ["node", "word", "n", "stored"])
 
     def searched(group: pd.DataFrame) -> pd.DataFrame:
-        names, n = group["word"].tolist(), group["n"].to_numpy()
-        counts = letter_counts(names)
-        stored = np.flatnonzero(group["stored"].to_numpy())
-        stored = stored[np.lexsort(counts[stored].T[::-1])]
+        names, n = group["word"].tolist(), group["n"].tolist()
         best: dict[int, tuple] = {}
-        for entry, who in close_counts(counts[stored], counts):
-            there = int(stored[entry])
-            rank = (-int(n[there]), names[there])
-            for k in who.tolist():
-                if one_edit_apart(names[k], rank[1]):
-                    number, before = best.get(k, (0, rank))
-                    best[k] = number + 1, min(before, rank)
+        for k, other in near_pairs(names, np.flatnonzero(group["stored"].to_numpy())):
+            rank = (-n[other], names[other])
+            number, before = best.get(k, (0, rank))
+            best[k] = number + 1, min(before, rank)
         return pd.DataFrame([(names[k], number, near, -minus) for k, (number, (minus, near)) in best.items()],
                             columns=["word", "n_near", "near", "near_n"])
 
