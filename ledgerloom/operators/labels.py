@@ -55,6 +55,16 @@ def resolve_payer_aliases(aliases: DataFrame, cut_every: int = 8) -> DataFrame:
                      F.when(done, F.col("hops")).cast("int").alias("hops"), (F.col("state") != "done").alias("cyclic"))
 
 
+def with_payers(rows: DataFrame, aliases: DataFrame, max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:
+    """``rows`` (norm: text in capitals without white space) with the longest payer
+    alias that the text contains and counterparty, the name its chain of aliases leads to."""
+    x = longest_contained(rows, "norm", aliases, "alias", ["canonical"], "m", max_inline=max_inline)
+    roots = resolve_payer_aliases(aliases).select(F.col("alias").alias("__a"), F.col("root").alias("counterparty"))
+    roots = F.broadcast(roots) if aliases.limit(max_inline + 1).count() <= max_inline else roots
+    x = x.withColumn("alias", F.col("m.orig"))
+    return x.join(roots, x["alias"] == roots["__a"], "left").drop("m", "__a")
+
+
 def clean_descriptions(ledger: DataFrame, aliases: DataFrame, max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:
     """Rail, reference code, matched payer alias and its root canonical payer per row."""
     x = ledger.select(*KEY, "description_raw").withColumn("norm", no_space_upper("description_raw"))
@@ -64,12 +74,7 @@ def clean_descriptions(ledger: DataFrame, aliases: DataFrame, max_inline: int =
         rail = F.when(F.col("norm").startswith(r), F.lit(r)).otherwise(rail)
     ref = F.nullif(F.regexp_extract("description_raw", r"(?U)REF:(\S*)", 1), F.lit(""))
     x = x.withColumn("rail", rail).withColumn("ref_code", F.when(F.col("description_raw").contains("REF:"), ref))
-    x = longest_contained(x, "norm", aliases, "alias", ["canonical"], "m", max_inline=max_inline)
-    roots = resolve_payer_aliases(aliases).select(F.col("alias").alias("__a"), F.col("root").alias("counterparty"))
-    roots = F.broadcast(roots) if aliases.limit(max_inline + 1).count() <= max_inline else roots
-    x = x.withColumn("alias", F.col("m.orig"))
-    x = x.join(roots, x["alias"] == roots["__a"], "left")
-    return x.select(*KEY, "rail", "ref_code", "alias", "counterparty")
+    return with_payers(x, aliases, max_inline).select(*KEY, "rail", "ref_code", "alias", "counterparty")
 
 
 def tag_merchants(ledger: DataFrame, merchants: DataFrame, max_inline: int = DEFAULT_MAX_INLINE) -> DataFrame:

@@ -134,10 +134,14 @@ def conform_personas(records: DataFrame) -> DataFrame:
         "user_id", "p.*", *keep)
 
 
-def conform_transaction_record(r: Column) -> list[Column]:
-    """Typed ledger columns from a raw transaction record, plus cast_errors."""
-    ts, had_zone = iso_timestamp(r["timestamp"])
-    amount = to_money(r["amount"])
+def conform_transaction_record(r: Column, timestamp: Column | None = None, amount: Column | None = None) -> list[Column]:
+    """Typed ledger columns from a raw transaction record, plus cast_errors.
+
+    ``timestamp`` and ``amount`` are the texts to read where not every text that
+    counts in a model's answer is accepted; a text left out becomes null and is named in cast_errors.
+    """
+    ts, had_zone = iso_timestamp(r["timestamp"] if timestamp is None else timestamp)
+    amount = to_money(r["amount"] if amount is None else amount)
     inc = to_bool(r["is_income"])
     errors = F.array_compact(F.array(
         F.when(r["timestamp"].isNotNull() & ts.isNull(), F.lit("timestamp")),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, inference, labels, maintenance, requests, responses, views
+from ..operators import (audits, inference, labels, maintenance, reports, requests, responses, statement_audits,
+                         views)
 from ..operators.ledger import KEY
 from ..session import new_work_dir
 from ..sources import csv_files, statements
@@ -132,6 +133,19 @@ def user_audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def payer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.payer_concentration(t.ledger, t.payer_aliases)
+
+
+def persona_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.persona_consistency(Tables(spark, data_dir).personas)
+
+
+def affordability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.affordability_report(Tables(spark, data_dir).ledger)
+
+
 # --- labels --------------------------------------------------------------
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +183,20 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- requests, responses, usage -------------------------------------------
 
 def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.batch_plan(Tables(spark, data_dir).runs)
+    """The batches of all persona runs; runs with unusable settings are written as a report beside them."""
+    runs = Tables(spark, data_dir).runs
+    out = new_work_dir(spark, "batch_plan")
+    requests.rejected_runs(runs).write.parquet(f"{out}/rejected_runs")
+    requests.batch_plan(runs).write.parquet(f"{out}/batches")
+    return spark.read.parquet(f"{out}/batches")
+
+
+def top_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for what the stored answers left undelivered, written before any of them is sent."""
+    t = Tables(spark, data_dir)
+    out = new_work_dir(spark, "top_up_requests")
+    requests.top_up_requests(t.model_requests, t.model_responses).write.parquet(out)
+    return spark.read.parquet(out).drop("model", "batch_no", "n", "months")
 
 
 def persona_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +334,27 @@ def persona_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- files -----------------------------------------------------------------
 
 def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.read_statement_files(Tables(spark, data_dir).statement_files)
+    """The records of all readable statement files; unreadable ones are written as a report."""
+    files = Tables(spark, data_dir).statement_files
+    statements.unreadable_files(files).write.parquet(f"{new_work_dir(spark, 'statement_files')}/unreadable")
+    return statements.read_statement_files(files)
+
+
+def import_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all transaction CSV files, labels included, into a new ledger; returns its rows."""
+    from .imports import import_transaction_files as load_files
+    out = load_files(spark, Tables(spark, data_dir).statement_files, new_work_dir(spark, "transaction_import"))
+    return out["ledger"]
+
+
+def statement_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return statement_audits.statement_export_check(t.ledger, t.statement_exports)
+
+
+def income_from_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return statement_audits.income_from_statements(t.statement_exports, t.ledger, t.payer_aliases)
 
 
 def statement_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,22 @@
 reports and label-free export.
 
 Input is a DataFrame of (path, content) — either a table of stored files or a
-folder read with :func:`read_text_files`. Parsing is pure column expressions,
+folder read with
+:func:`~ledgerloom.sources.named_files.read_named_files`. Parsing is pure column expressions,
 so files are spread over tasks and no Python worker is involved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.views import STATEMENT_COLUMNS
-from .csv_text import parse_csv_texts, record_map
+from .csv_text import named_fields, parse_csv_texts, record_map
 
 REQUIRED = tuple(STATEMENT_COLUMNS)
 
 
-def read_text_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """(path, content) for every file in a folder, one row per file."""
-    return (spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
-
-
 def _csv_files(files: DataFrame) -> DataFrame:
     return files.filter(F.col("path").endswith(".csv"))
 
@@ -65,8 +60,8 @@ def statement_records(files: DataFrame, required=REQUIRED) -> DataFrame:
     good = p.filter(F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains(F.col("header"), c)))
     x = good.select("path", "header", F.posexplode("data").alias("i", "fields"))
     x = x.select("path", (F.col("i") + 1).cast("long").alias("record_no"),
-                 record_map(F.col("header"), F.col("fields")).alias("r"))
-    return x.select("path", "record_no", *[F.col("r")[c].alias(c) for c in required])
+                 named_fields(F.col("header"), F.col("fields"), list(required)).alias("r"))
+    return x.select("path", "record_no", "r.*")
 
 
 def statement_user_totals(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("personas", "ledger", "model_requests", "model_responses", "statement_files",
+TABLES = ("personas", "ledger", "model_requests", "model_responses", "statement_files", "statement_exports",
           "runs", "prices", "merchants", "payer_aliases", "income_keywords")
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("personas", "ledger", "model_requests", "model_responses", "statement_files", "runs", "prices",
+TABLES = ("personas", "ledger", "model_requests", "model_responses", "statement_files", "statement_exports", "runs", "prices",
           "merchants", "payer_aliases", "income_keywords")
 
 
