@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 SYMBOLS = 256  # 0 stands for what is not a letter, so runs tell how words begin and end
 UNKNOWN = "und"
+PLANES = 0x40000  # no letter has a code point beyond
+BLOCK = 4096      # distinct letter runs whose vectors are held at once
 
 
 def letter_vectors(seed: int = 7) -> np.ndarray:
@@ -27,7 +29,7 @@ def letter_vectors(seed: int = 7) -> np.ndarray:
 
 
 def _symbol_table() -> np.ndarray:
-    points = np.arange(0x30000)
+    points = np.arange(PLANES)
     letters = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
     return np.where(letters, points % (SYMBOLS - 1) + 1, 0).astype(np.uint32)
 
@@ -48,8 +50,12 @@ class Profiler:
         runs = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
         runs, counts = np.unique(runs[symbols[1:-1] > 0], return_counts=True)
         first, second, third = self.letters
-        bound = first[runs >> 16] * second[runs >> 8 & 255] * third[runs & 255]
-        return (counts.astype(np.float32) / counts.sum()) @ bound.astype(np.float32)
+        total = np.zeros(DIMENSIONS, np.float32)
+        for at in range(0, len(runs), BLOCK):
+            some = runs[at:at + BLOCK]
+            bound = first[some >> 16] * second[some >> 8 & 255] * third[some & 255]
+            total += counts[at:at + BLOCK].astype(np.float32) @ bound.astype(np.float32)
+        return total / counts.sum()
 
 
 def learn_languages(docs: DataFrame, texts_per_language: int = 1_000) -> dict[str, np.ndarray]:
@@ -103,9 +109,9 @@ def identify_languages(docs: DataFrame, languages: dict[str, np.ndarray]) -> Dat
                 rows.append((names[best], float(min(max(cosines[best], 0), 1))))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predicted(docs["text"]).alias("_found")).select(
-        *[c for c in docs.columns if c not in ("lang_pred", "score")], "_found.*")
+    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in others]).alias("row"), predicted(docs["text"]).alias("found"))
+    return rows.select(*[F.col("row")[c].alias(c) for c in others], "found.*")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -114,7 +120,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def predict_corpus(docs: DataFrame) -> DataFrame:
-    """Learn from four fifths of ``docs`` and predict all: doc_id, held_out, lang_pred and score."""
+    """Learn from four fifths of ``docs`` and predict all: doc_id, held_out, lang_pred and score.
+
+    Every row has a result, repeated ones included. Null texts and texts without
+    a letter get ``und``, as does every text of a table without labels. A row
+    without doc_id teaches nothing and is not held out. An empty table gives an empty result.
+    """
     languages = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     return identify_languages(docs.select("doc_id", "text"), languages).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -225,3 +225,21 @@ def test_page_text_of_a_host_with_many_copies(spark):
 def test_licences(docs, none):
     assert [(r["doc_id"], r["license_id"]) for r in licenses.find_licenses(docs).collect()] == [(9, "MIT")]
     assert licenses.find_licenses(none).count() == 0
+
+
+def test_rare_letters_and_long_texts_have_a_language(spark):
+    profiler = language_id.Profiler()
+    assert profiler.vector("\U00030001") is not None and profiler.vector("12 \U0001F600") is None
+    mixed = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FFF, 300_000)))
+    assert profiler.vector(mixed).shape == (language_id.DIMENSIONS,)
+
+
+def test_stages_carry_columns_of_any_name(spark):
+    names = ["doc_id", "text", "lang", "source", "n_chars", "_found", "a.b", "score", "sha", "row", "spans"]
+    rows = [(i, f"{w} lies in the house by the river and reads number {i}", "en", "web", 9, 1, 2, 3, 4, 5, 6)
+            for i, w in enumerate("Ann Bob Cid Dora Emil Finn".split())]
+    docs = spark.createDataFrame(rows + rows[:1], names)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == names
+    assert {r["spans"] for r in docs.collect()} == {6}
