@@ -90,12 +90,11 @@ def quiet_day(seed, user: Column) -> Column:
 def synth_personas(ids: DataFrame, seed: int = 7) -> DataFrame:
     """Nested personas for the given user ids (column ``user_id``).
 
-    Income types rotate with the id's number (so any eight consecutive ids
-    cover all eight types) and the three required edge cases rotate the same
-    way; everything else is drawn per id.
+    Distinct ids are numbered, and income types rotate with the number, so any
+    eight ids cover all eight types; the three required edge cases rotate the
+    same way. Everything else is drawn per id.
     """
-    u = F.col("user_id")
-    num = F.coalesce(F.regexp_extract(u, r"(\d+)$", 1).try_cast("long"), draw_u32(seed, u, "num"))
+    u, num = F.col("user_id"), F.col("__number")
     itype = F.element_at(_lit_array(INCOME_TYPES), (F.pmod(num, F.lit(8)) + 1).cast("int"))
     occ_map = F.create_map(*[x for t in INCOME_TYPES for x in (F.lit(t), _lit_array(OCCUPATIONS[t]))])
     occs = occ_map[itype]
@@ -131,7 +130,7 @@ def synth_personas(ids: DataFrame, seed: int = 7) -> DataFrame:
     age = between(seed, 18, 75, u, "age")
     summary = F.concat(F.lit("Works as "), first_occ, F.lit(" around "), town, F.lit(", a "), itype,
                        F.lit(" earner paid mostly by "), src, F.lit(" with "), freq, F.lit(" payments."))
-    return ids.select("user_id").distinct().select(
+    return _numbered(ids.select("user_id").distinct(), "user_id").select(
         "user_id", name.alias("full_name"), age.alias("age"), pick(seed, GENDERS, u, "g").alias("gender"),
         town.alias("location"), pick(seed, ETHNICITIES, u, "e").alias("ethnicity"),
         F.array(first_occ).alias("occupations"), summary.alias("persona_summary"), streams.alias("income_streams"),
@@ -213,15 +212,20 @@ def synth_income(personas: DataFrame, seed: int = 7, start: dt.date = PERIOD_STA
 
 # --- spending --------------------------------------------------------------
 
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with __number (from 0, without gaps), by ``key`` alone. Numbered in buckets, so that no task sorts them all."""
+    m = rows.withColumn("__bucket", F.pmod(F.xxhash64(key), F.lit(1024)))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)  # over 1,024 rows at most
+    offsets = m.groupBy("__bucket").count().select("__bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
+    place = F.row_number().over(Window.partitionBy("__bucket").orderBy(key))
+    return (m.withColumn("__place", place).join(offsets, "__bucket")
+            .select(*rows.columns, (F.col("__offset") + F.col("__place") - 1).alias("__number")))
+
+
 def _numbered_merchants(merchants: DataFrame) -> DataFrame:
-    """number (from 0, without gaps) and __merchant for every row, numbered in buckets so that no task sorts them all."""
-    m = merchants.select(F.pmod(F.xxhash64("counterparty"), F.lit(1024)).alias("bucket"), F.struct(
-        F.col("counterparty").alias("cp"), F.col("merchant_name").alias("name"), "mcc").alias("__merchant"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # over 1,024 rows at most
-    offsets = m.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("__merchant"))
-    return m.withColumn("place", place).join(offsets, "bucket").select(
-        (F.col("offset") + F.col("place") - 1).alias("__number"), "__merchant")
+    """__number and __merchant for every row."""
+    return _numbered(merchants.select("counterparty", F.struct(
+        F.col("counterparty").alias("cp"), F.col("merchant_name").alias("name"), "mcc").alias("__merchant")), "counterparty")
 
 
 def _with_merchant(rows: DataFrame, merchants: DataFrame | None, gambling: bool, draw: Column) -> DataFrame:
@@ -242,7 +246,10 @@ SPEND_SEQ0 = 1000
 def synth_spending(personas: DataFrame, income: DataFrame, seed: int = 7, merchants: DataFrame | None = None,
                    start: dt.date = PERIOD_START, months: int = PERIOD_MONTHS) -> DataFrame:
     """Bills, card spend, cash, transfers, refunds and one big purchase per
-    user, with debits totalling 73-79% of the user's income rows."""
+    user, with debits totalling 73-79% of the user's income rows.
+
+    Tiny incomes get a whole number of pence within 72-80%, in no more debits
+    than that; where no such number exists there are no debits."""
     lo_us, hi_us = _period_us(start, months)
     tot = income.groupBy("user_id").agg(F.sum("amount").alias("income_total"), F.count("*").alias("n_income"))
     u = F.col("user_id")
@@ -272,8 +279,11 @@ def synth_spending(personas: DataFrame, income: DataFrame, seed: int = 7, mercha
     t = F.when(t >= q0, t + 7 * DAY_US).otherwise(t) + F.lit(lo_us)
     x = x.withColumn("timestamp", F.timestamp_micros(F.when(bill, bill_us).otherwise(t)))
     share = F.lit(0.73) + uniform(seed, u, "share") * 0.06
-    spend_pence = F.floor(F.col("income_total") * 100 * share)
-    debits = x.filter(F.col("kind") != "refund")
+    pence = (F.col("income_total") * 100).cast("long")
+    drawn, least = F.floor(pence * share).cast("long"), F.ceil(pence * 72 / F.lit(100).cast("decimal(3,0)")).cast("long")
+    spend_pence = F.when(drawn >= least, drawn).when(least * 100 <= pence * 80, least).otherwise(0)
+    before = F.when(bill, i).otherwise(i - 2)  # debits of the user before this one; two rows after the bills are refunds
+    debits = x.filter((F.col("kind") != "refund") & (before < spend_pence))
     weight = (F.when(F.col("kind") == "dd", 3.0).when(F.col("kind") == "big", 12.0)
               .when(F.col("kind") == "pos", 1.0).otherwise(1.5)) * (F.lit(0.5) + uniform(seed, u, "w", i))
     debits = _split_pence(debits, ["user_id"], spend_pence, weight, "value")

@@ -113,3 +113,25 @@ def test_small_incomes_get_scenarios_within_budget(spark):
     spent = {r[0]: r[1] for r in synth.inject_risk(led, seed=2).filter("injected and amount < 0").groupBy("user_id")
              .agg(-F.sum("amount")).collect()}
     assert len(spent) == 5 and all(float(spent[u]) <= float(a) * 0.1 for u, _, a, _ in rows if u in spent)
+
+
+@pytest.mark.parametrize("step", [8, 24])
+def test_any_ids_cover_all_income_types_and_edge_cases(spark, step):
+    ids = spark.range(0, 40 * step, step).select(F.format_string("user_%05d", "id").alias("user_id"))
+    people = synth.synth_personas(ids.unionAll(ids), seed=3)
+    assert people.count() == 40
+    assert people.select("income_type").distinct().count() == 8
+    assert people.select(F.regexp_replace(F.element_at("notable_events", 1), "[0-9]+", "")).distinct().count() == 3
+    few = synth.synth_personas(ids.orderBy(F.desc("user_id")).limit(8), seed=3)
+    assert few.select("income_type").distinct().count() == 8
+
+
+def test_tiny_incomes_are_spent_in_whole_pence(spark):
+    amounts = {f"u{p}": p for p in (1, 3, 5, 10, 11, 60, 99, 250, 300_000)}
+    income = spark.createDataFrame([(u, 0, f"{p / 100:.2f}") for u, p in amounts.items()], "user_id string, txn_seq long, amount string")
+    spent = synth.synth_spending(None, income.withColumn("amount", F.col("amount").cast("decimal(18,2)")), seed=5)
+    debits = spent.filter("transaction_type = 'DEBIT'")
+    assert debits.filter("amount >= 0").isEmpty()
+    found = {r[0]: int(-r[1] * 100) for r in debits.groupBy("user_id").agg(F.sum("amount")).collect()}
+    assert all(0.72 * amounts[u] <= p <= 0.80 * amounts[u] for u, p in found.items())
+    assert set(found) == set(amounts) - {"u1", "u3"}
