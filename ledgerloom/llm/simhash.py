@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.partners import possible_partners
 from ledgerloom.llm.storage import saved
 
 Node = tuple  # (vantage point, radius, inner, outer), or a shard's number for a leaf
@@ -174,5 +175,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     Rows without a doc_id stay. Of rows that share the smallest id, all stay.
     """
-    dropped = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = saved(near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id").distinct(),
+                    "near-duplicates")
+    marked = possible_partners(docs, dropped, ["doc_id"])
+    apart, rest = marked.where("not may_match"), marked.where("may_match").join(dropped, "doc_id", "left_anti")
+    return apart.select(*docs.columns).unionAll(rest.select(*docs.columns))
