@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+import time
 
 import numpy as np
 import pytest
@@ -243,3 +245,53 @@ def test_stages_carry_columns_of_any_name(spark):
         docs = stage(spark, docs, "")
         assert docs.columns == names
     assert {r["spans"] for r in docs.collect()} == {6}
+
+
+def test_page_text_of_broken_and_deep_pages():
+    # Made up to be as awkward as a page can be.
+    started = time.monotonic()
+    deep = "<div class=ad-free>" * 10_000 + "inside" + "</span></b></section>" * 10_000
+    assert html_text.main_text(deep, set()) == "inside"
+    fixed, kept = html_text.induce([deep.replace("inside", _sentence(i, 0)) for i in range(6)])
+    assert not fixed and not kept
+    assert html_text.main_text("<p>before" + "<a " * 350_000, set()) == "before"
+    assert html_text.main_text("<p>before" + "<a title=\"" * 100_000, set()) == "before"
+    assert html_text.main_text("<p>before" + "<!x" * 350_000 + ">after", set()) == "beforeafter"
+    tables = ["<table>" + "".join(f"<tr><td>{k}-{i}" + "<td>x" * ((i * k) % 3) for i in range(1_000)) + "</table>" for k in range(6)]
+    html_text.induce(tables)
+    assert time.monotonic() - started < 20
+
+
+def test_page_text_without_controls_and_inline_adverts():
+    page = ("<article><p>One <button>Share</button> two <span class=ad>Buy <b>now</b></span>three</p><select><option>A</select>"
+            "<p>four <a class='sponsored'>left open</p><p>a title=5\" <i title=\"x > y\">five</i></p></article>")
+    assert html_text.main_text(page, set()) == "One two three\nfour\na title=5\" five"
+
+
+def test_page_text_found_by_the_template_alone(spark):
+    menu, end = "<div><div>Start</div><div>Shop</div></div>", "<div><div>All rights reserved</div></div>"
+    pages = [f"<body><h1>Our kitchen</h1>{menu}<div><h1>Dish {i}</h1><p>{_sentence(i, 0)}</p><h2>Ingredients</h2><p>{_sentence(i, 1)}</p></div>{end}"
+             for i in range(12)]
+    expected = [f"Dish {i}\n{_sentence(i, 0)}\nIngredients\n{_sentence(i, 1)}" for i in range(12)]
+    assert _page_texts(spark, [*pages, f"<body><h1>Our kitchen</h1>{menu}<div></div>{end}"]) == [*expected, ""]
+
+
+def test_aligned_trees_keep_the_most_nodes():
+    def best(a, b):
+        """Simple tree matching by its definition."""
+        if a.tag != b.tag:
+            return 0
+        left, right = a.blocks(), b.blocks()
+        table = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, x in enumerate(left):
+            for j, y in enumerate(right):
+                table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + best(x, y))
+        return 1 + table[-1][-1]
+
+    chance = random.Random(5)
+    for _ in range(200):
+        trees = [html_text.parse("".join(chance.choice(["<div>", "<div>", "<section>", "</div>", "</section>", "<ul>", "</ul>"])
+                                         for _ in range(chance.randrange(40)))) for _ in range(2)]
+        pairs = list(html_text.Alignment(trees).pairs(trees[0][0], trees[1][0]))
+        assert all(a.tag == b.tag for a, b in pairs)
+        assert len({id(a) for a, _ in pairs}) == len({id(b) for _, b in pairs}) == len(pairs) == best(trees[0][0], trees[1][0])
