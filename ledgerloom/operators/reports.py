@@ -1,4 +1,4 @@
-"""Reports per user or persona for people who judge an account."""
+"""Reports for people who judge an account, or the models that wrote its history."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.period import PERIOD_MONTHS, PERIOD_START, add_months, in_period, utc_month
+from ..functions.sizing import broadcast_if_small
 from ..functions.text import no_space_upper
+from .audits import within
 from .labels import with_payers
-from .ledger import MONEY, is_gbp, once, period_income, zsum
+from .ledger import MONEY, is_gbp, once, period_income, stated, zsum
+from .responses import chosen_responses, conform_transactions, explode_transactions
 
 
 def payer_concentration(ledger: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -90,3 +93,35 @@ def affordability_report(ledger: DataFrame, start: dt.date = PERIOD_START, month
         per_month(F.col("spending") - F.col("bills")).alias("monthly_other"), per_month(left).alias("monthly_left"),
         lowest(F.col("income")).alias("lowest_income"), lowest(left).alias("lowest_left"),
         F.sum("gambling").cast(MONEY).alias("gambling_spend"), F.sum("failed").alias("failed_payments"))
+
+
+def model_scorecard(requests: DataFrame, responses: DataFrame, personas: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per model, how many of its transaction histories keep the volume, income and spending rules, and what one costs.
+
+    A history is a request's newest usable answer. Each is first reduced to one
+    row of sums, so a model that wrote most of them is no single task's work.
+    Requests without a model form a group of their own, and so have no price.
+    """
+    asked = requests.where("stage = 'transactions'").select("request_id", "model", "user_id", "months")
+    answers = responses.join(asked.select("request_id"), "request_id", "left_semi")
+    histories = chosen_responses(answers).select("request_id", F.size("records").alias("n"))
+    rows = conform_transactions(explode_transactions(requests, answers)).where(is_gbp())
+    sums = rows.groupBy("request_id").agg(zsum(F.col("is_income")).alias("income"), (-zsum(F.col("amount") < 0)).cast(MONEY).alias("spend"))
+    used = answers.groupBy("request_id").agg(F.sum(
+        F.coalesce("prompt_tokens", F.lit(0)).cast("long") + F.coalesce("completion_tokens", F.lit(0)).cast("long")).alias("tokens"))
+    nothing = F.lit(0).cast(MONEY)
+    income, spend = F.coalesce("income", nothing), F.coalesce("spend", nothing)
+    low, high = F.lit(0.70).cast("decimal(4,2)"), F.lit(0.90).cast("decimal(4,2)")
+    judged = (asked.join(histories, "request_id", "left").join(sums, "request_id", "left").join(used, "request_id", "left")
+              .join(stated(personas), "user_id", "left")
+              .withColumn("volume", F.col("n").between(60, 150))
+              .withColumn("fits", F.col("n").isNotNull() & within(income, (F.col("stated") * F.col("months")).cast(MONEY)))
+              .withColumn("spends", F.col("n").isNotNull() & (income > 0) & (low * income <= spend) & (spend <= high * income)))
+    models = judged.groupBy("model").agg(
+        F.count("*").alias("requests"), F.count("n").alias("histories"), F.count_if("volume").alias("volume_ok"),
+        F.count_if("fits").alias("income_ok"), F.count_if("spends").alias("spend_ok"),
+        F.count_if(F.col("volume") & F.col("fits") & F.col("spends")).alias("all_ok"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
+    cost = F.col("tokens").cast("double") / 1000.0 * F.col("usd_per_1k").cast("double")
+    return (models.join(broadcast_if_small(prices.select("model", "usd_per_1k")), "model", "left").withColumn("cost_usd", cost)
+            .select("model", "requests", "histories", "volume_ok", "income_ok", "spend_ok", "all_ok", "cost_usd",
+                    F.when(F.col("histories") > 0, F.col("cost_usd") / F.col("histories")).alias("cost_per_history")))

@@ -246,6 +246,11 @@ def actual_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.actual_usage_cost(t.model_requests, t.model_responses, t.prices)
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.model_scorecard(t.model_requests, t.model_responses, t.personas, t.prices)
+
+
 def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.strip_fences(Tables(spark, data_dir).model_responses)
 
@@ -463,6 +468,29 @@ def inject_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.select("user_id", "txn_seq", "timestamp", "amount", "risk_flag", "source_type", "injected")
 
 
+def fraud_detection_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant fraud in the ledger and see what the risk rules find of it.
+
+    Writes the ledger as a bank sees it, the planted labels apart from it, the
+    planted rows with what was found, and recall and precision per flag.
+    Detection reads the written ledger only. Returns the planted rows.
+    """
+    from ..operators import risk_trial
+    t = Tables(spark, data_dir)
+    out = new_work_dir(spark, "fraud_detection_test")
+    rows = risk_trial.plant_fraud(t.ledger, t.merchants, SEED)
+    rows.select(*risk_trial.SEEN).write.parquet(f"{out}/ledger")
+    rows.where("planted").select(*KEY, "planted_flag").write.parquet(f"{out}/planted_labels")
+    seen, planted = (spark.read.parquet(f"{out}/{name}") for name in ("ledger", "planted_labels"))
+    found = risk_trial.find_fraud(seen, t.personas, t.merchants).join(planted, KEY)
+    (seen.join(found, KEY).select(*KEY, "timestamp", "amount", "description_raw", "planted_flag", "found_flag",
+                                  F.col("planted_flag").eqNullSafe(F.col("found_flag")).alias("hit"))
+     .write.parquet(f"{out}/found"))
+    found = spark.read.parquet(f"{out}/found")
+    risk_trial.score_flags(found).write.parquet(f"{out}/scores")
+    return found
+
+
 def noise_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import synth
     t = Tables(spark, data_dir)
