@@ -357,6 +357,12 @@ def statement_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_audits.statement_export_check(t.ledger, t.statement_exports)
 
 
+def refresh_statement_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .export import refresh_statement_exports as refresh
+    t = Tables(spark, data_dir)
+    return refresh(spark, t.ledger, t.statement_exports, new_work_dir(spark, "refresh_statement_exports"))
+
+
 def income_from_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return statement_audits.income_from_statements(t.statement_exports, t.ledger, t.payer_aliases)

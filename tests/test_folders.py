@@ -11,7 +11,7 @@ import pytest
 
 from ledgerloom.operators import statement_audits
 from ledgerloom.plans import jobs
-from ledgerloom.plans.export import export_statement_folder
+from ledgerloom.plans.export import export_statement_folder, refresh_statement_exports
 from ledgerloom.plans.imports import import_transaction_files
 from ledgerloom.sources.named_files import read_named_files, write_named_files
 from rows import ledger, txn
@@ -133,3 +133,28 @@ def test_overlapping_exports_count_income_once(spark, again):
     aliases = spark.createDataFrame([("ACME LTD", "Acme"), ("BOGUS", "Bogus")], "alias string, canonical string")
     found = statement_audits.income_from_statements(files, ledger(spark, [txn("u", 0, income=True, amount="2500.00")]), aliases)
     assert {tuple(r) for r in found.collect()} == {("u", Decimal("3000.00"), Decimal("2500.00"), 0.2), ("v", Decimal("0.00"), Decimal("0.00"), None)}
+
+
+def test_refresh_writes_only_missing_and_outdated_files(spark, tmp_dir):
+    rows = [txn(u, k, dt.datetime(2025, 7, 1, 9, k), f"{k + 1}.50", raw='A, "B"') for u in ("same", "gone", "new", "head", "wide", "late") for k in (1, 0)]
+    led = ledger(spark, rows + rows[:1])
+    record = '2025-07-01T{}:0{}:00{},{}.5,CREDIT,GBP,"A, ""B""",{}\n'
+
+    def text(user, *seqs, end="", hour="10", zone="+01:00"):
+        return f"\n{HEAD}\r\n" + "".join(record.format(hour, k, zone, k + 1, user).replace("\n", end + "\n") for k in seqs)
+
+    early, late = dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 2)
+    files = [("x/same.csv", late, text("same", 0, 1, 1)), ("y/same.csv", early, ""), ("x/gone.csv", early, text("gone", 0)),
+             ("x/head.csv", early, text("head", 0, 1).replace(HEAD, HEAD + ",x")), ("x/wide.csv", early, text("wide", 0, 1, end=",")),
+             ("x/late.csv", early, text("late", 0, 1)), ("z/late.csv", early, text("late", 0, 1, hour="09")),
+             ("x/old.csv", early, text("old", 0)), ("x/new.csv.bak", early, text("new", 0, 1)), ("x/none.csv", early, "")]
+    exports = spark.createDataFrame(files, "path string, modified_at timestamp, content string")
+    found = {r[0]: tuple(r)[1:] for r in refresh_statement_exports(spark, led, exports, f"{tmp_dir}/a").collect()}
+    assert found == {"same": ("current", "x/same.csv", 0), "gone": ("outdated", "x/gone.csv", 2), "new": ("missing", None, 2),
+                     "head": ("outdated", "x/head.csv", 2), "wide": ("outdated", "x/wide.csv", 2), "late": ("outdated", "z/late.csv", 2),
+                     "old": ("leftover", "x/old.csv", 0), "none": ("leftover", "x/none.csv", 0)}
+    written = read_named_files(spark, f"{tmp_dir}/a/statements")
+    assert {r["path"] for r in written.collect()} == {f"{u}.csv" for u in ("gone", "new", "head", "wide", "late")}
+    again = refresh_statement_exports(spark, led, exports.unionByName(written), f"{tmp_dir}/b")
+    assert {r[0] for r in again.select("state").distinct().collect()} == {"current", "leftover"}
+    assert again.where("records_written > 0").isEmpty()
