@@ -8,7 +8,7 @@ import pytest
 from pyspark import cloudpickle
 
 from ledgerloom.operators.requests import request_keys, top_up_requests
-from ledgerloom.plans.generation import complete_and_store
+from ledgerloom.plans.generation import complete_and_store, full_run
 from ledgerloom.plans.stages import run_chosen_stages
 from rows import persona, personas
 
@@ -88,3 +88,28 @@ def test_only_what_is_missing_is_asked_for_again(spark, tmp_dir):
     # The new answers fill the gaps, and nothing is owed once they are stored.
     answers = complete_and_store(spark, owed, f"{tmp_dir}/answers", Model, backoff_s=0.0)
     assert top_up_requests(owed.select(*requests.columns), answers).count() == 0
+
+
+class Refusing(Model):
+    """Answers persona requests only."""
+
+    def complete(self, request):
+        if "exactly" not in request["content"]:
+            raise RuntimeError("refused")
+        return super().complete(request)
+
+
+def test_a_full_run_covers_all_runs_and_reports_on_all(spark, tmp_dir):
+    runs = spark.createDataFrame([(1, "all", "m", 3, 2, 6), (2, "all", "n", 2, 2, 1), (3, "personas", "m", 4, 2, 6)], RUNS)
+    made = full_run(spark, runs, Model, f"{tmp_dir}/answered", backoff_s=0.0)
+    users = {r[0] for r in made["personas"].select("user_id").collect()}
+    assert len(users) == 5 and made["ledger"].count() == 2 * 5
+    assert {r[0] for r in made["ledger"].select("user_id").collect()} == users
+    sent = spark.read.parquet(f"{tmp_dir}/answered/transaction_requests").select("run_id", "model", "months", "messages").collect()
+    assert {(r["run_id"], r["model"], r["months"]) for r in sent} == {(1, "m", 6), (2, "n", 1)}
+    assert all("run_id" not in r["messages"][0]["content"] for r in sent)
+
+    made = full_run(spark, runs, Refusing, f"{tmp_dir}/refused", backoff_s=0.0, retries=0)
+    assert made["ledger"].count() == 0
+    unanswered = spark.read.parquet(f"{tmp_dir}/refused/transaction_reports/unanswered")
+    assert {r["run_id"] for r in unanswered.collect()} == {1, 2}
