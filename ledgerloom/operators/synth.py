@@ -140,9 +140,15 @@ def synth_personas(ids: DataFrame, seed: int = 7) -> DataFrame:
 
 # --- income ----------------------------------------------------------------
 
+USERS_PER_TASK = 5_000
+
+
 def one_persona_per_user(personas: DataFrame) -> DataFrame:
     """Personas with a positive stated income, one per user_id (smallest full_name row)."""
     p = personas.withColumn("stated", stated_income()).filter(F.col("stated") > 0)
+    # Each of these small rows becomes a history, so their own size says little about the work in a partition.
+    tasks = max(personas.sparkSession.sparkContext.defaultParallelism, -(-personas.count() // USERS_PER_TASK))
+    p = p.repartition(tasks, "user_id")
     spread = F.coalesce(F.col("income_streams.monthly_income_standard_deviation_in_gbp"),
                         F.col("income_streams.monthly_income_std_dev_gbp"))
     m = p.groupBy("user_id").agg(F.min(F.struct(F.col("full_name"), F.col("stated"), F.to_json(F.col("occupations")).alias("o"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, synth
 from ledgerloom.sources.tables import Tables
+from rows import persona, personas
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,10 @@ def test_tiny_incomes_are_spent_in_whole_pence(spark):
     found = {r[0]: int(-r[1] * 100) for r in debits.groupBy("user_id").agg(F.sum("amount")).collect()}
     assert all(0.72 * amounts[u] <= p <= 0.80 * amounts[u] for u, p in found.items())
     assert set(found) == set(amounts) - {"u1", "u3"}
+
+
+def test_histories_of_few_small_personas_are_made_by_many_tasks(spark):
+    """Personas are small and their histories are not: they must not be gathered in one task by the size of the personas."""
+    people = personas(spark, [persona(f"user_{i:05d}") for i in range(40)])
+    spending = synth.synth_spending(people, synth.synth_income(people, 7), 7)
+    assert spending.select(F.spark_partition_id()).distinct().count() >= 4
