@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 from rows import ledger, txn
 from ledgerloom.operators import learn
 from ledgerloom.sources.tables import Tables
@@ -20,3 +21,18 @@ def test_income_flag_handles_missing_text(spark):
     rows.append(txn("u", 99, amount="50.00", raw=None, income=False, source="p2p"))
     out = learn.learn_income_flag(ledger(spark, rows))
     assert out.count() == 41 and out.filter("predicted is null").count() == 0
+
+
+def test_learning_reads_the_rows_a_few_times_only(spark, data_root):
+    led = Tables(spark, os.path.join(data_root, "sf0.001")).ledger
+    spark.sparkContext.setJobGroup("learning", "learning")
+    learn.learn_source_type(led).count()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("learning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 40
+
+
+def test_text_features_are_runs_of_three_without_spaces_and_whole_words():
+    rows, features, sizes = learn._text_features(pd.Series(["AB CD", "", "ABCD", "X\nY1"]))
+    of = [features[rows == i].tolist() for i in range(4)]
+    assert sizes.tolist() == [4, 0, 3, 3] and of[0][:2] == of[2][:2] and of[0][2:] != of[2][2:]
