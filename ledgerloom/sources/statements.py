@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_evaluated
 from ..operators.views import STATEMENT_COLUMNS
 from .csv_text import named_fields, parse_csv_texts, record_map
 
@@ -59,9 +60,8 @@ def statement_records(files: DataFrame, required=REQUIRED) -> DataFrame:
     p = parsed_files(files).filter(F.col("header").isNotNull())
     good = p.filter(F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains(F.col("header"), c)))
     x = good.select("path", "header", F.posexplode("data").alias("i", "fields"))
-    x = x.select("path", (F.col("i") + 1).cast("long").alias("record_no"),
-                 named_fields(F.col("header"), F.col("fields"), list(required)).alias("r"))
-    return x.select("path", "record_no", "r.*")
+    x = with_evaluated(x, "r", named_fields(F.col("header"), F.col("fields"), list(required)))
+    return x.select("path", (F.col("i") + 1).cast("long").alias("record_no"), "r.*")
 
 
 def statement_user_totals(files: DataFrame) -> DataFrame:

@@ -158,3 +158,10 @@ def test_refresh_writes_only_missing_and_outdated_files(spark, tmp_dir):
     again = refresh_statement_exports(spark, led, exports.unionByName(written), f"{tmp_dir}/b")
     assert {r[0] for r in again.select("state").distinct().collect()} == {"current", "leftover"}
     assert again.where("records_written > 0").isEmpty()
+
+
+def test_income_estimate_reads_statement_files_once(spark):
+    files = spark.createDataFrame([("u.csv", "timestamp,amount")], "path string, content string")
+    aliases = spark.createDataFrame([("ACMELTD", "Acme Ltd")], "alias string, canonical string")
+    income = statement_audits.statement_income(statement_audits.typed_statement_rows(files), aliases)
+    assert income._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
