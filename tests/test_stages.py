@@ -52,6 +52,16 @@ def test_runs_reach_the_stages_they_ask_for(spark, stored, tmp_dir):
     assert made.count() == made.select("user_id").distinct().count() == 13
 
 
+def test_runs_that_ask_the_same_share_requests(spark, stored, tmp_dir):
+    runs = spark.createDataFrame([(k, "transactions", model, 0, 0, months) for k, model, months in (
+        (1, None, 6), (2, None, 6), (3, "m", 6), (4, "m", 6), (5, "m", 3))], RUNS)
+    out = run_chosen_stages(spark, runs, stored, Model, f"{tmp_dir}/work", backoff_s=0.0)
+    assert sorted((r["run_id"], r["requests"], r["users"]) for r in out.collect()) == [(k, 2, 2) for k in range(1, 6)]
+    ledger = spark.read.parquet(f"{tmp_dir}/work/ledger")
+    assert ledger.count() == ledger.select("run_id", "user_id", "txn_seq").distinct().count() == 5 * 2 * 2
+    assert spark.read.parquet(f"{tmp_dir}/work/transaction_requests").count() == 3 * 2
+
+
 def test_rejected_runs_alone_write_nothing(spark, stored, tmp_dir):
     runs = spark.createDataFrame([(4, "all", "m", 0, 5, 6)], RUNS)
     out = run_chosen_stages(spark, runs, stored, Model, f"{tmp_dir}/work", backoff_s=0.0).collect()
