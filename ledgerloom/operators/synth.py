@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_evaluated
 from ..functions.draws import between, draw_u32, pick, uniform
 from ..functions.matching import longest_contained
 from ..functions.sizing import broadcast_if_small
 from ..functions.period import PERIOD_MONTHS, PERIOD_START, add_months, epoch_seconds
 from ..functions.text import no_space_upper
+from ..llm.storage import saved
 from .labels import resolve_payer_aliases
 from .ledger import MONEY, once
 
@@ -143,12 +145,16 @@ def synth_personas(ids: DataFrame, seed: int = 7) -> DataFrame:
 USERS_PER_TASK = 5_000
 
 
+def _dealt(rows: DataFrame, users: int) -> DataFrame:
+    """``rows`` dealt to tasks by user: each small row becomes a history, so its own size says little about the work."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-users // USERS_PER_TASK))
+    return rows.repartition(tasks, "user_id")
+
+
 def one_persona_per_user(personas: DataFrame) -> DataFrame:
     """Personas with a positive stated income, one per user_id (smallest full_name row)."""
     p = personas.withColumn("stated", stated_income()).filter(F.col("stated") > 0)
-    # Each of these small rows becomes a history, so their own size says little about the work in a partition.
-    tasks = max(personas.sparkSession.sparkContext.defaultParallelism, -(-personas.count() // USERS_PER_TASK))
-    p = p.repartition(tasks, "user_id")
+    p = _dealt(p, personas.count())
     spread = F.coalesce(F.col("income_streams.monthly_income_standard_deviation_in_gbp"),
                         F.col("income_streams.monthly_income_std_dev_gbp"))
     m = p.groupBy("user_id").agg(F.min(F.struct(F.col("full_name"), F.col("stated"), F.to_json(F.col("occupations")).alias("o"),
@@ -257,19 +263,28 @@ def synth_spending(personas: DataFrame, income: DataFrame, seed: int = 7, mercha
     Tiny incomes get a whole number of pence within 72-80%, in no more debits
     than that; where no such number exists there are no debits."""
     lo_us, hi_us = _period_us(start, months)
-    tot = income.groupBy("user_id").agg(F.sum("amount").alias("income_total"), F.count("*").alias("n_income"))
+    users = income.select("user_id").distinct().count()
+    tot = _dealt(income.select("user_id", "amount"), users).groupBy("user_id").agg(F.sum("amount").alias("income_total"), F.count("*").alias("n_income"))
     u = F.col("user_id")
     n_bills = between(seed, 2, 4, u, "bills")
     n_free = between(seed, 30, 95, u, "nfree")
     n_free = F.least(n_free, F.lit(133) - F.col("n_income") - n_bills * months)
     x = tot.select("user_id", "income_total", "n_income", n_bills.alias("n_bills"),
                    F.greatest(n_free, F.lit(60) - F.col("n_income") - n_bills * months + 2, F.lit(3)).alias("n_free"))
+    # What is drawn once per user is worked out before the user becomes many rows.
+    share = F.lit(0.73) + uniform(seed, u, "share") * 0.06
+    pence = (F.col("income_total") * 100).cast("long")
+    x = with_evaluated(x, "drawn", F.floor(pence * share).cast("long"))
+    drawn, least = F.col("drawn"), F.ceil(pence * 72 / F.lit(100).cast("decimal(3,0)")).cast("long")
+    x = x.withColumn("spend_pence", F.when(drawn >= least, drawn).when(least * 100 <= pence * 80, least).otherwise(0))
+    x = x.withColumn("quiet_us", quiet_day(seed, u).cast("long") * DAY_US)
     x = x.withColumn("n_rows", F.col("n_bills") * months + F.col("n_free"))
     x = x.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
     i = F.col("i")
     bill = i < F.col("n_bills") * months
     j = i - F.col("n_bills") * months
-    r = uniform(seed, u, "kind", i)
+    x = with_evaluated(x, "r", F.when(j > 2, uniform(seed, u, "kind", i)))
+    r = F.col("r")
     kind = (F.when(bill, "dd").when(j < 2, "refund").when(j == 2, "big").when(r < 0.6, "pos")
             .when(r < 0.8, "atm").otherwise("p2p"))
     x = x.withColumn("kind", kind).withColumn("txn_seq", (F.lit(SPEND_SEQ0) + i).cast("long"))
@@ -280,19 +295,14 @@ def synth_spending(personas: DataFrame, income: DataFrame, seed: int = 7, mercha
     bill_date = F.date_add(F.add_months(F.lit(start), month.cast("int")), bill_day - 1)
     bill_us = F.unix_date(bill_date).cast("long") * DAY_US + 9 * HOUR_US
     free_span = hi_us - lo_us - 7 * DAY_US
-    t = F.floor(uniform(seed, u, "t", i) * free_span).cast("long")
-    q0 = quiet_day(seed, u).cast("long") * DAY_US
-    t = F.when(t >= q0, t + 7 * DAY_US).otherwise(t) + F.lit(lo_us)
+    x = with_evaluated(x, "t", F.when(~bill, F.floor(uniform(seed, u, "t", i) * free_span).cast("long")))
+    t = F.col("t") + F.when(F.col("t") >= F.col("quiet_us"), 7 * DAY_US).otherwise(0) + F.lit(lo_us)
     x = x.withColumn("timestamp", F.timestamp_micros(F.when(bill, bill_us).otherwise(t)))
-    share = F.lit(0.73) + uniform(seed, u, "share") * 0.06
-    pence = (F.col("income_total") * 100).cast("long")
-    drawn, least = F.floor(pence * share).cast("long"), F.ceil(pence * 72 / F.lit(100).cast("decimal(3,0)")).cast("long")
-    spend_pence = F.when(drawn >= least, drawn).when(least * 100 <= pence * 80, least).otherwise(0)
     before = F.when(bill, i).otherwise(i - 2)  # debits of the user before this one; two rows after the bills are refunds
-    debits = x.filter((F.col("kind") != "refund") & (before < spend_pence))
+    debits = x.filter((F.col("kind") != "refund") & (before < F.col("spend_pence")))
     weight = (F.when(F.col("kind") == "dd", 3.0).when(F.col("kind") == "big", 12.0)
               .when(F.col("kind") == "pos", 1.0).otherwise(1.5)) * (F.lit(0.5) + uniform(seed, u, "w", i))
-    debits = _split_pence(debits, ["user_id"], spend_pence, weight, "value")
+    debits = _split_pence(debits, ["user_id"], F.col("spend_pence"), weight, "value")
     refunds = x.filter(F.col("kind") == "refund").withColumn(
         "value", F.greatest((F.col("income_total") * 0.004).cast(MONEY), F.lit(0.01).cast(MONEY)))
     y = debits.unionByName(refunds)
@@ -425,9 +435,12 @@ def with_noisy_text(ledger: DataFrame, aliases: DataFrame, seed: int = 7, max_le
     x = longest_contained(x, "__norm", payer_spellings(aliases), "root", ["spellings"], "__payer")
     u, s = F.col("user_id"), F.col("txn_seq")
     sp = F.col("__payer.payload.spellings")
-    alias = F.element_at(sp, (F.pmod(draw_u32(seed, u, s, "alias"), F.size(sp)) + 1).cast("int"))
-    style = F.pmod(draw_u32(seed, u, s, "style"), F.lit(4))
-    cut = between(seed, 6, 14, u, s, "cut")
+    x = with_evaluated(x, "__alias", F.element_at(sp, (F.pmod(draw_u32(seed, u, s, "alias"), F.size(sp)) + 1).cast("int")))
+    alias = F.col("__alias")
+    x = with_evaluated(x, "__style", F.when(alias.isNotNull(), F.pmod(draw_u32(seed, u, s, "style"), F.lit(4))))
+    style = F.col("__style")
+    x = with_evaluated(x, "__cut", F.when(style == 2, between(seed, 6, 14, u, s, "cut")))
+    cut = F.col("__cut")
     payer_txt = (F.when(style == 1, F.regexp_replace(alias, r"\s+", ""))
                  .when((style == 2) & (F.length(alias) > cut), F.substring(F.regexp_replace(alias, r"\s+", ""), 1, cut))
                  .otherwise(alias))
@@ -461,20 +474,21 @@ def synth_ledger(personas: DataFrame, aliases: DataFrame, merchants: DataFrame,
     """A complete labelled ledger from personas: income, spending, risk
     scenarios and messy raw text, passing the volume, income, spend and
     follow-up rules by construction."""
-    inc = synth_income(personas, seed, start, months)
+    inc = saved(synth_income(personas, seed, start, months), "synth-income")
     sp = synth_spending(personas, inc, seed, merchants, start, months)
     cols = ["user_id", "txn_seq", "timestamp", "amount", "source_type", "is_income", "transaction_type", "currency"]
     base = (inc.select(*cols, F.lit(None).cast("string").alias("merchant_name"), F.lit(None).cast("string").alias("mcc"),
                        F.lit(None).cast("string").alias("counterparty"), F.lit(None).cast("string").alias("risk_flag"))
             .unionByName(sp.withColumn("risk_flag", F.lit(None).cast("string"))))
-    full = inject_risk(base, seed, merchants=merchants, start=start, months=months)
+    # The steps that follow read these rows several times, so they are worked out once.
+    full = inject_risk(saved(base, "synth-base"), seed, merchants=merchants, start=start, months=months)
     roots = payer_spellings(aliases).select("root").orderBy("root").collect()  # a bounded name list
     names = [r["root"] for r in roots] or PAYERS
     u = F.col("user_id")
     payer = F.element_at(_lit_array(names), (F.pmod(draw_u32(seed, u, "payer"), F.lit(len(names))) + 1).cast("int"))
     other = F.element_at(_lit_array(names), (F.pmod(draw_u32(seed, u, F.col("txn_seq"), "other"), F.lit(len(names))) + 1).cast("int"))
-    full = full.withColumn("description_cleaned",
-                           _clean_text(F.col("kind"), F.when(F.col("is_income"), payer).otherwise(other), F.col("counterparty")))
+    full = with_evaluated(full, "description_cleaned",
+                          _clean_text(F.col("kind"), F.when(F.col("is_income"), payer).otherwise(other), F.col("counterparty")))
     out = with_noisy_text(full, aliases, seed)
     return out.select("user_id", "txn_seq", "timestamp", F.lit(True).alias("had_zone"), "amount", "transaction_type",
                       "currency", F.col("description_raw_new").alias("description_raw"), "description_cleaned",

@@ -143,3 +143,9 @@ def test_histories_of_few_small_personas_are_made_by_many_tasks(spark):
     people = personas(spark, [persona(f"user_{i:05d}") for i in range(40)])
     spending = synth.synth_spending(people, synth.synth_income(people, 7), 7)
     assert spending.select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_the_ledger_works_out_each_history_once(spark, tables):
+    out = synth.synth_ledger(tables.personas, tables.payer_aliases, tables.merchants, seed=5)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "personas.parquet" not in plan and "income_streams" not in plan
