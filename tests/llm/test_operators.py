@@ -142,6 +142,13 @@ def test_repeated_passage_over_short_lines(spark):
     assert _cut(spark, f"{wrapped[0]}\nBetween.\n{wrapped[1]}") == [f"{wrapped[0]}\nBetween."]
 
 
+def test_passage_whose_parts_occur_earlier(spark):
+    words = LONG.split()[:50]
+    earlier = [" ".join([*part, *(f"{name}{i}" for i in range(20))]) for name, part in (("a", words[:40]), ("b", words[10:]))]
+    whole = " ".join(words)
+    assert _cut(spark, *earlier, f"One {whole}", f"Two {whole} end") == [*earlier, f"One {whole}", "Two  end"]
+
+
 def test_near_copies_of_short_paragraphs(spark):
     texts, left = [], []
     for size in (50, 55, 60, 70, 90):
